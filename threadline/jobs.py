@@ -19,6 +19,7 @@ from threadline.plans import daily
 from threadline.session import new_workspace
 from threadline.sources import raw_zone, tables
 from threadline.sources.serving import ServingTable
+from threadline.streaming import pipelines as streams
 
 
 # -- parameters derived from the data ----------------------------------------
@@ -430,3 +431,31 @@ def approx_score_quantiles_per_community(spark: SparkSession, folder: str) -> Da
 
 def approx_top_title_words(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_top_title_words(tables.post_sightings(spark, folder))
+
+
+# -- streaming ------------------------------------------------------------------------
+
+def stream_curate_posts(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_curate_posts(spark, f"{folder.rstrip('/')}/post_sightings.parquet",
+                                       new_workspace(spark, "stream-curate"))
+
+
+def stream_upsert_serving(spark: SparkSession, folder: str) -> DataFrame:
+    base = folder.rstrip("/")
+    return streams.stream_upsert_serving(spark, f"{base}/post_sightings.parquet", f"{base}/served_posts.parquet",
+                                         new_workspace(spark, "stream-upsert"))
+
+
+def stream_posts_per_community_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_posts_per_community_hourly(spark, f"{folder.rstrip('/')}/post_sightings.parquet",
+                                                     new_workspace(spark, "stream-hourly"))
+
+
+def stream_land_raw(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_land_raw(spark, f"{folder.rstrip('/')}/post_sightings.parquet",
+                                   new_workspace(spark, "stream-land"))
+
+
+def stream_comment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_comment_counts(spark, f"{folder.rstrip('/')}/comment_sightings.parquet",
+                                         new_workspace(spark, "stream-comments"))
