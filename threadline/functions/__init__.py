@@ -8,7 +8,7 @@ from threadline.functions.engagement import (
     hot_score,
     rising_score,
 )
-from threadline.functions.json_lines import parse_raw_line, raw_line_kinds, to_json_line
+from threadline.functions.json_lines import parse_raw_line, to_json_line, with_line_kinds, with_raw_fields
 from threadline.functions.text import (
     COMMENT_BODY_LIMIT,
     DELETED_AUTHOR,
@@ -35,7 +35,7 @@ __all__ = [
     "COMMENT_BODY_LIMIT", "DELETED_AUTHOR", "HIGH_ENGAGEMENT_THRESHOLD", "SELFTEXT_LIMIT",
     "age_hours", "author_or_deleted", "created_timestamp", "cut_to_width", "end_of_day_epoch",
     "engagement_ratio", "epoch_seconds", "high_engagement", "hot_score", "is_blank",
-    "parse_raw_line", "parse_utc_text", "partition_parts", "raw_line_kinds", "rising_score",
+    "parse_raw_line", "parse_utc_text", "partition_parts", "rising_score",
     "title_clean", "title_tokens", "to_json_line", "truncate_text", "utc_date", "utc_iso_text",
-    "utc_wall_clock",
+    "utc_wall_clock", "with_line_kinds", "with_raw_fields",
 ]

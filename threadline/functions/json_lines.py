@@ -8,7 +8,7 @@ nor a quoted number as a number).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from threadline.schemas import RAW_FIELD_KINDS, RAW_POST_COLUMNS, RAW_POST_SCHEMA
 
@@ -33,15 +33,7 @@ def json_type_of(signature: Column, key: str) -> Column:
     return F.regexp_extract(signature, pattern, 1)
 
 
-def parse_raw_line(line: Column | str) -> Column:
-    """A struct of the 14 raw fields parsed from one JSON Lines line.
-
-    A line that is not one JSON object gives nulls in every field; a missing
-    key, a JSON null or a value of the wrong JSON kind gives null in that
-    field; extra keys are ignored.
-    """
-    value = F.try_parse_json(_col(line))
-    signature = F.schema_of_variant(value)
+def _raw_fields(value: Column, signature: Column) -> Column:
     is_object = F.coalesce(signature.startswith("OBJECT<"), F.lit(False))
     fields = []
     for name in RAW_POST_COLUMNS:
@@ -51,30 +43,63 @@ def parse_raw_line(line: Column | str) -> Column:
     return F.struct(*fields)
 
 
-def raw_line_kinds(line: Column | str) -> dict[str, Column]:
-    """Audit flags of one line: blank, malformed, missing keys, extra keys, wrong type."""
-    text = _col(line)
+def parse_raw_line(line: Column | str) -> Column:
+    """A struct of the 14 raw fields parsed from one JSON Lines line.
+
+    A line that is not one JSON object gives nulls in every field; a missing
+    key, a JSON null or a value of the wrong JSON kind gives null in that
+    field; extra keys are ignored. For whole tables prefer `with_raw_fields`,
+    which parses each line once.
+    """
+    value = F.try_parse_json(_col(line))
+    return _raw_fields(value, F.schema_of_variant(value))
+
+
+def with_raw_fields(df: DataFrame, line: str, name: str = "raw") -> DataFrame:
+    """Adds the parsed 14 raw fields of column `line` as struct column `name`.
+
+    The line is parsed into a VARIANT once, and its type signature taken
+    once, in projections of their own; Catalyst does not merge them into the
+    field extraction, so no line is parsed more than once.
+    """
+    parsed = df.withColumn("_variant", F.try_parse_json(F.col(line)))
+    typed = parsed.withColumn("_signature", F.schema_of_variant("_variant"))
+    return typed.withColumn(name, _raw_fields(F.col("_variant"), F.col("_signature"))).drop(
+        "_variant", "_signature")
+
+
+def with_line_kinds(df: DataFrame, line: str) -> DataFrame:
+    """Adds audit flags of column `line`: blank, malformed, missing_keys, extra_keys, wrong_type.
+
+    Blank lines are empty or white space; malformed lines are non-blank but
+    not one JSON object; the other flags apply to objects. The line is parsed
+    once, in a projection of its own.
+    """
+    text = F.col(line)
+    parsed = df.withColumns({
+        "_variant": F.try_parse_json(text),
+        "_keys": F.coalesce(F.json_object_keys(text), F.array().cast("array<string>")),
+    })
+    typed = parsed.withColumn("_signature", F.schema_of_variant("_variant"))
+    signature = F.col("_signature")
     blank = text.rlike(r"^\s*$")
-    value = F.try_parse_json(text)
-    signature = F.schema_of_variant(value)
     is_object = F.coalesce(signature.startswith("OBJECT<"), F.lit(False))
-    keys = F.coalesce(F.json_object_keys(text), F.array().cast("array<string>"))
     expected = F.array(*[F.lit(c) for c in RAW_POST_COLUMNS])
-    missing = F.size(F.array_except(expected, keys)) > 0
-    extra = F.size(F.array_except(keys, expected)) > 0
     wrong = F.lit(False)
     for name in RAW_POST_COLUMNS:
         t = json_type_of(signature, name)
-        present_non_null = (t != "") & (t != "VOID")
-        wrong = wrong | (present_non_null & ~t.isin(_KIND_TYPES[RAW_FIELD_KINDS[name]]))
+        wrong = wrong | ((t != "") & (t != "VOID") & ~t.isin(_KIND_TYPES[RAW_FIELD_KINDS[name]]))
     good_object = ~blank & is_object
-    return {
+    return typed.withColumns({
         "blank": blank,
         "malformed": ~blank & ~is_object,
-        "missing_keys": good_object & missing,
-        "extra_keys": good_object & extra,
+        "missing_keys": good_object & (F.size(F.array_except(expected, F.col("_keys"))) > 0),
+        "extra_keys": good_object & (F.size(F.array_except(F.col("_keys"), expected)) > 0),
         "wrong_type": good_object & wrong,
-    }
+    }).drop("_variant", "_keys", "_signature")
+
+
+LINE_KINDS = ["blank", "malformed", "missing_keys", "extra_keys", "wrong_type"]
 
 
 def to_json_line(cols: list[str]) -> Column:

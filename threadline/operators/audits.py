@@ -10,7 +10,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
-from threadline.functions import raw_line_kinds, utc_date
+from threadline.functions import utc_date
+from threadline.functions.json_lines import LINE_KINDS, with_line_kinds
 from threadline.sources.raw_zone import current_landed_lines
 
 # Listings fetched per page by the source API.
@@ -50,18 +51,23 @@ def fetch_coverage(fetch_log: DataFrame, communities: DataFrame) -> DataFrame:
     """Per enabled community and run date of the fetch log: fetches, retries, empty
     responses and whether a hot listing came back.
 
-    The grid of enabled communities by run dates is the shape of the answer;
-    both sides are small dimension tables (a community list and the calendar
-    of run dates), never the sightings.
+    Each enabled community expands the span of run dates (a generator over a
+    small dimension table, bounded by communities times calendar days), and a
+    semi join keeps the dates the fetch log has; communities without fetches
+    on a date get zeros.
     """
     per_day = fetch_log.groupBy("subreddit", "ds").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count_if(F.col("attempt") > 1).alias("retries"),
         F.count_if(F.col("status") == "empty").alias("empty"),
         F.max((F.col("sort_by") == "hot") & (F.col("status") == "ok")).alias("hot_fetched"))
+    first, last = fetch_log.agg(F.min("ds"), F.max("ds")).first()
     run_dates = fetch_log.select("ds").distinct()
     enabled = communities.where(F.col("enabled")).select("subreddit").distinct()
-    grid = enabled.crossJoin(F.broadcast(run_dates))
+    if first is None:
+        return per_day.where(F.lit(False))
+    grid = (enabled.select("subreddit", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("ds"))
+            .join(run_dates, "ds", "left_semi"))
     return (grid.join(per_day, ["subreddit", "ds"], "left")
             .select("subreddit", "ds",
                     F.coalesce("fetches", F.lit(0)).alias("fetches"),
@@ -72,13 +78,12 @@ def fetch_coverage(fetch_log: DataFrame, communities: DataFrame) -> DataFrame:
 
 def landed_line_audit(landed: DataFrame) -> DataFrame:
     """Per current landed file: lines, blank, malformed, missing or extra keys, wrong value types."""
-    current = current_landed_lines(landed)
-    kinds = raw_line_kinds("line")
-    return current.groupBy("path").agg(
+    flagged = with_line_kinds(current_landed_lines(landed), "line")
+    return flagged.groupBy("path").agg(
         F.first("subreddit").alias("subreddit"),
         F.first("ds").alias("ds"),
         F.count(F.lit(1)).alias("lines"),
-        *[F.count_if(flag).alias(name) for name, flag in kinds.items()])
+        *[F.count_if(name).alias(name) for name in LINE_KINDS])
 
 
 def landing_manifest(landed: DataFrame, run_date: dt.date, root: str = "") -> DataFrame:

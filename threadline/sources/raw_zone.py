@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from threadline.functions import is_blank, parse_raw_line, partition_parts, to_json_line
+from threadline.functions import is_blank, partition_parts, to_json_line
+from threadline.functions.json_lines import with_raw_fields
 from threadline.schemas import RAW_POST_COLUMNS
 
 PARTITION_COLUMNS = ["community", "year", "month", "day"]
@@ -96,7 +97,7 @@ def parse_raw_zone(lines: DataFrame) -> DataFrame:
     A malformed line gives nulls in every field; a wrong-typed or missing
     value gives null; extra keys are ignored.
     """
-    parsed = lines.where(~is_blank("value")).withColumn("raw", parse_raw_line("value"))
+    parsed = with_raw_fields(lines.where(~is_blank("value")), "value")
     keep = [c for c in lines.columns if c != "value"]
     return parsed.select(*[F.col(f"raw.{c}").alias(c) for c in RAW_POST_COLUMNS], *keep)
 
