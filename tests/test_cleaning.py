@@ -114,3 +114,13 @@ def test_select_communities_matches_exactly(spark):
     communities = spark.createDataFrame([Row(subreddit="x", enabled=True), Row(subreddit="y", enabled=False)])
     assert [r.id for r in cleaning.select_communities(df, communities).collect()] == ["a"]
     assert cleaning.select_communities(df, communities).columns == SIGHTING_COLUMNS
+
+
+def test_notebook_answers_tolerate_constant_columns(spark):
+    from threadline.operators import analytics
+    from threadline.schemas import SERVING_SCHEMA
+    row = [None] * len(SERVING_SCHEMA.fields)
+    row[0], row[1], row[3], row[5], row[7], row[14] = "a", "Spark jobs", 5, 2, "c", False
+    served = spark.createDataFrame([tuple(row), tuple(row)], SERVING_SCHEMA)
+    answers = {r.question: r.value for r in analytics.notebook_answers(served).collect()}
+    assert answers["post_volume"] == 2.0 and answers["score_comments_correlation"] is None

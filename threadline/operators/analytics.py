@@ -129,15 +129,17 @@ def notebook_answers(served: DataFrame, top_words: int = 15) -> DataFrame:
     volume = posts_per_community(served).select(
         F.lit("post_volume").alias("question"), "subreddit", F.lit(None).cast("string").alias("word"),
         F.col("posts").cast("double").alias("value"))
+    x, y = F.col("num_comments").cast("double"), F.col("score").cast("double")
+    # Pearson correlation; null (not an error) when either side is constant.
     points = served.where(F.col("subreddit").isNotNull()).groupBy("subreddit").agg(
-        F.corr(F.col("num_comments").cast("double"), F.col("score").cast("double")).alias("corr"),
+        F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("corr"),
         F.count(F.lit(1)).alias("points"))
     correlation = points.select(F.lit("score_comments_correlation").alias("question"), "subreddit",
                                 F.lit(None).cast("string").alias("word"), F.col("corr").alias("value"))
     share = high_engagement_share(served).select(
         F.lit("high_engagement_share").alias("question"), F.lit(None).cast("string").alias("subreddit"),
         F.lit(None).cast("string").alias("word"),
-        (F.col("high_engagement_posts") / F.col("total_posts")).alias("value"))
+        F.try_divide(F.col("high_engagement_posts"), F.col("total_posts")).alias("value"))
     words = top_title_words(served, top_words).select(
         F.lit("top_title_word").alias("question"), F.lit(None).cast("string").alias("subreddit"),
         "word", F.col("occurrences").cast("double").alias("value"))
