@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from threadline.operators.analytics import title_words
 
-# Relative standard deviations giving the stated bounds with a wide margin (about 5 sigma).
+# Relative standard deviations giving the stated bounds (5% and 2%) with a margin of about
+# 5 sigma: 2^14 and 2^16 registers per group, a fixed size whatever the data volume.
 AUTHORS_RSD = 0.01
-POSTS_RSD = 0.004
+POSTS_RSD = 0.0045
 
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10000
