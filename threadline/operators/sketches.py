@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from threadline.operators.analytics import title_words
+from threadline.session import cut_lineage
 
 # Relative standard deviations giving the stated bounds (5% and 2%) with a margin of about
 # 5 sigma: 2^14 and 2^16 registers per group, a fixed size whatever the data volume.
@@ -26,11 +27,10 @@ POSTS_RSD = 0.0045
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
-# Frequent words: report words estimated at or above REPORT_SHARE of all tokens;
-# counters per summary bound the undercount to ERROR_SHARE of all tokens.
+# Frequent words: every word at SUPPORT_SHARE of all tokens is reported, and counters per
+# summary bound the undercount to ERROR_SHARE of all tokens.
 SUPPORT_SHARE = 0.001
 ERROR_SHARE = 0.0001
-REPORT_SHARE = SUPPORT_SHARE - ERROR_SHARE
 
 
 def approx_distinct_authors_per_community(sightings: DataFrame, rsd: float = AUTHORS_RSD) -> DataFrame:
@@ -87,7 +87,8 @@ def frequent_words(words: DataFrame, support_share: float = SUPPORT_SHARE,
     """
     k = int(1 / error_share)
     summaries = words.select("word").mapInPandas(partial(_misra_gries, k=k), "word string, n long")
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
+    # Materialised once: the total and the report both read the merged summaries.
+    merged = cut_lineage(summaries.groupBy("word").agg(F.sum("n").alias("n")))
     total = merged.where(F.col("word").isNull()).agg(F.sum("n")).first()[0] or 0
     return (merged.where(F.col("word").isNotNull()
                          & (F.col("n") >= F.lit((support_share - error_share) * total)))
