@@ -81,3 +81,15 @@ def test_load_diff_classifies_rows(spark):
     batch = rows_of(spark, [("b", 20), ("c", 30)])
     r = upsert.serving_load_diff(target, batch).first()
     assert (r.inserted, r.replaced, r.removed, r.kept) == (1, 1, 1, 2)
+
+
+def test_long_chains_are_compacted_without_changing_rows(spark, scratch):
+    table = ServingTable(spark, f"{scratch}/serving")
+    table.ensure()
+    expected = rows_of(spark, [])
+    for i in range(4):
+        staged = rows_of(spark, [(f"p{i}", i), ("shared", i)])
+        expected = upsert.upsert_posts(expected, staged)
+        table.upsert(staged, run_key=f"day{i}", max_layers=2)
+        assert table.layer_count() <= 2
+    assert pairs(table.read()) == pairs(expected)

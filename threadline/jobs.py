@@ -242,6 +242,10 @@ def daily_volume_per_community(spark: SparkSession, folder: str) -> DataFrame:
     return history.daily_volume_per_community(tables.post_sightings(spark, folder))
 
 
+def daily_title_word_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return history.daily_title_word_trend(tables.post_sightings(spark, folder))
+
+
 def first_sighting_delay(spark: SparkSession, folder: str) -> DataFrame:
     return history.first_sighting_delay(tables.post_sightings(spark, folder))
 
@@ -408,6 +412,18 @@ def restart_daily_run(spark: SparkSession, folder: str) -> DataFrame:
     return daily.run_daily(spark, sightings, communities, zones, run_date, adopt_path=served_path)
 
 
+def compact_serving(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the latest run date on top of `served_posts`, then folds the layers into one snapshot."""
+    sightings, _, served_path = _daily_inputs(spark, folder)
+    run_date = latest_run_date(sightings)
+    zones = daily.Zones(new_workspace(spark, "compact"))
+    daily.write_curated_day(cleaning.curate_posts(sightings, run_date), zones, run_date)
+    daily.load_day(spark, zones, run_date, adopt_path=served_path)
+    table = ServingTable(spark, zones.serving)
+    table.compact()
+    return table.read()
+
+
 def backfill_serving(spark: SparkSession, folder: str) -> DataFrame:
     sightings, communities, served_path = _daily_inputs(spark, folder)
     first, last = run_date_range(sightings)

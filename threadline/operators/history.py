@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from threadline.functions import engagement_ratio, end_of_day_epoch, epoch_seconds, parse_utc_text, utc_wall_clock
 from threadline.operators.cleaning import latest_per_key, sighting_recency, valid_post
+from threadline.operators.analytics import title_words
 from threadline.operators.listings import ranked_listing
 
 
@@ -79,6 +80,18 @@ def daily_volume_per_community(sightings: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(ratio > 10, F.lit(False))).alias("high_engagement"))
 
 
+def daily_title_word_trend(sightings: DataFrame) -> DataFrame:
+    """Title-word occurrences per run date and community over the curated posts of each day.
+
+    Each run date is curated on its own (valid rows, newest sighting per id),
+    so a post seen on several days counts on each; words follow the title
+    word rule of the serving-table word counts.
+    """
+    kept = latest_per_key(sightings.where(valid_post()), ["ds", "id"], sighting_recency())
+    return (title_words(kept, ["ds", "subreddit"]).groupBy("ds", "subreddit", "word")
+            .agg(F.count(F.lit(1)).alias("occurrences")))
+
+
 def first_sighting_delay(sightings: DataFrame) -> DataFrame:
     """Per community of first sightings: how long posts took from creation to their first sighting."""
     first = (sightings.where(F.col("id").isNotNull()).groupBy("id").agg(

@@ -47,6 +47,9 @@ CURATED_ZONE_SCHEMA = T.StructType(CURATED_SCHEMA.fields + [
 # The listing size the daily run lands per community.
 DAILY_LISTING_SIZE = 50
 
+# Daily layers kept on top of a serving-table snapshot before the loads compact it (about a month).
+MAX_SERVING_LAYERS = 31
+
 
 @dataclass(frozen=True)
 class Zones:
@@ -218,12 +221,16 @@ def transform_day(spark: SparkSession, zones: Zones, run_date: dt.date, processe
 
 # -- load -------------------------------------------------------------------
 
-def load_day(spark: SparkSession, zones: Zones, run_date: dt.date, adopt_path: str | None = None) -> dict:
-    """Load task: stage the curated day with its declared schema, fit it and upsert it atomically."""
+def load_day(spark: SparkSession, zones: Zones, run_date: dt.date, adopt_path: str | None = None,
+             max_layers: int = MAX_SERVING_LAYERS) -> dict:
+    """Load task: stage the curated day with its declared schema, fit it and upsert it atomically.
+
+    After `max_layers` daily layers the serving table is compacted into a new snapshot.
+    """
     table = ServingTable(spark, zones.serving)
     table.ensure(adopt_path)
     batch = conform_to_table(read_curated_day(spark, zones, run_date))
-    version = table.upsert(batch, run_key=f"daily:{run_date.isoformat()}")
+    version = table.upsert(batch, run_key=f"daily:{run_date.isoformat()}", max_layers=max_layers)
     rows = table.read(version).select("id").count()
     report = {"version": version, "row_count": rows}
     _write_report(spark.createDataFrame([report]), f"{zones.runs(run_date)}/load_stats")
