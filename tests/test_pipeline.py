@@ -77,3 +77,19 @@ def test_backfill_equals_daily_runs_in_order(spark, folder, scratch):
             pass
         day += dt.timedelta(days=1)
     assert bulk == serving_rows(ServingTable(spark, zones.serving).read())
+
+
+def test_scan_jsonl_counts_malformed_lines_as_raw_rows(spark, scratch):
+    from threadline.operators.cleaning import raw_count, union_batches
+    from threadline.sources.raw_zone import scan_jsonl
+    # Made-up landed lines: one good object, one truncated line, one blank line.
+    lines = ['{"id": "a", "score": 3, "created_utc": 1.0, "title": "x"}', '{"id": "b", "sco', "  "]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{scratch}/one")
+    spark.createDataFrame([('{"id": "c", "score": "7"}',)], "value string").write.text(f"{scratch}/two")
+    rows = scan_jsonl(spark, [f"{scratch}/one", f"{scratch}/two"])
+    assert raw_count(rows) == 3
+    got = sorted(((r.id, r.score) for r in rows.collect()), key=repr)
+    assert got == sorted([("a", 3), (None, None), ("c", None)], key=repr)
+    assert union_batches(rows.select("id"), rows.select("id", "score")).columns == ["id", "score"]
+    with pytest.raises(ValueError):
+        raw_count(rows.where("false"))

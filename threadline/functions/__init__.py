@@ -16,6 +16,7 @@ from threadline.functions.text import (
     author_or_deleted,
     cut_to_width,
     is_blank,
+    tag_source,
     title_clean,
     title_tokens,
     truncate_text,
@@ -26,6 +27,8 @@ from threadline.functions.time import (
     epoch_seconds,
     parse_utc_text,
     partition_parts,
+    partition_path,
+    processed_date,
     utc_date,
     utc_iso_text,
     utc_wall_clock,
@@ -37,5 +40,5 @@ __all__ = [
     "engagement_ratio", "epoch_seconds", "high_engagement", "hot_score", "is_blank",
     "parse_raw_line", "parse_utc_text", "partition_parts", "rising_score",
     "title_clean", "title_tokens", "to_json_line", "truncate_text", "utc_date", "utc_iso_text",
-    "utc_wall_clock", "with_line_kinds", "with_raw_fields",
+    "utc_wall_clock", "with_line_kinds", "with_raw_fields", "tag_source", "partition_path", "processed_date",
 ]

@@ -56,3 +56,8 @@ def title_tokens(title: Column | str) -> Column:
 def is_blank(text: Column | str) -> Column:
     """True for an empty or white-space-only string."""
     return _col(text).rlike(r"^\s*$")
+
+
+def tag_source(value: str) -> Column:
+    """Stamps the caller's community name (or post id) on every row, instead of reading it from the record."""
+    return F.lit(value)

@@ -67,3 +67,14 @@ def partition_parts(ds: Column | str) -> tuple[Column, Column, Column]:
         F.lpad(F.month(d).cast("string"), 2, "0"),
         F.lpad(F.dayofmonth(d).cast("string"), 2, "0"),
     )
+
+
+def processed_date(date=None) -> Column:
+    """The processing date: the given date, or today's date when none is given."""
+    return F.lit(date).cast("date") if date is not None else F.current_date()
+
+
+def partition_path(ds: Column | str, prefix: str = "") -> Column:
+    """The date-partitioned folder of a run date: `<prefix>year=YYYY/month=MM/day=DD`."""
+    year, month, day = partition_parts(ds)
+    return F.concat(F.lit(prefix + "year="), year, F.lit("/month="), month, F.lit("/day="), day)

@@ -390,7 +390,7 @@ def load_day(spark: SparkSession, folder: str) -> DataFrame:
     sightings, _, served_path = _daily_inputs(spark, folder)
     run_date = latest_run_date(sightings)
     zones = daily.Zones(new_workspace(spark, "load"))
-    daily.write_curated_day(cleaning.curate_posts(sightings, run_date), zones, run_date)
+    daily.write_curated_parquet(cleaning.curate_posts(sightings, run_date), zones, run_date)
     daily.load_day(spark, zones, run_date, adopt_path=served_path)
     return ServingTable(spark, zones.serving).read()
 
@@ -417,7 +417,7 @@ def compact_serving(spark: SparkSession, folder: str) -> DataFrame:
     sightings, _, served_path = _daily_inputs(spark, folder)
     run_date = latest_run_date(sightings)
     zones = daily.Zones(new_workspace(spark, "compact"))
-    daily.write_curated_day(cleaning.curate_posts(sightings, run_date), zones, run_date)
+    daily.write_curated_parquet(cleaning.curate_posts(sightings, run_date), zones, run_date)
     daily.load_day(spark, zones, run_date, adopt_path=served_path)
     table = ServingTable(spark, zones.serving)
     table.compact()

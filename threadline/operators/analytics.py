@@ -48,10 +48,14 @@ def score_vs_comments(served: DataFrame) -> DataFrame:
     return served.select("subreddit", "num_comments", "score")
 
 
+def non_null_titles(df: DataFrame) -> DataFrame:
+    """Rows with a title, before tokenising."""
+    return df.where(F.col("title").isNotNull())
+
+
 def title_words(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per title word occurrence (null titles skipped), with the `keep` columns."""
-    return (df.where(F.col("title").isNotNull())
-            .select(*(keep or []), F.explode(title_tokens("title")).alias("word")))
+    return non_null_titles(df).select(*(keep or []), F.explode(title_tokens("title")).alias("word"))
 
 
 def title_word_counts(served: DataFrame) -> DataFrame:

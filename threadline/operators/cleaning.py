@@ -81,6 +81,31 @@ def filter_valid_posts(posts: DataFrame, min_score: int = 0) -> DataFrame:
     return posts.where(valid_post(min_score))
 
 
+def filter_non_negative_score(posts: DataFrame, min_score: int = 0) -> DataFrame:
+    """Keeps rows with score >= min_score; a null score is dropped, zero stays."""
+    return posts.where(F.col("score") >= F.lit(min_score))
+
+
+def filter_has_created(posts: DataFrame) -> DataFrame:
+    """Keeps rows with a known creation time; epoch 0.0 stays."""
+    return posts.where(F.col("created_utc").isNotNull())
+
+
+def raw_count(raw: DataFrame) -> int:
+    """The number of raw rows; raises ValueError when there is none (nothing may be written then)."""
+    if raw.isEmpty():
+        raise ValueError("no raw rows")
+    return raw.count()
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Bag union of batches with fields merged by name; a field missing from a batch reads as null."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
+
+
 def latest_per_key(df: DataFrame, keys: list[str], recency: list[Column]) -> DataFrame:
     """One row per key: the row whose `recency` tuple is largest. Null keys form one group."""
     cols = df.columns

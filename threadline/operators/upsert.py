@@ -23,10 +23,14 @@ def delete_matching(target: DataFrame, staging: DataFrame) -> DataFrame:
     return target.join(staged_ids(staging), "id", "left_anti").select(*target.columns)
 
 
+def append_rows(target: DataFrame, staging: DataFrame) -> DataFrame:
+    """Bag union of staged rows into the target, by column name in serving order."""
+    return target.select(*SERVING_COLUMNS).unionByName(staging.select(*SERVING_COLUMNS))
+
+
 def upsert_posts(target: DataFrame, staging: DataFrame) -> DataFrame:
     """Matching ids are replaced by the whole staged rows; all staged rows are added."""
-    return delete_matching(target, staging).select(*SERVING_COLUMNS).unionByName(
-        staging.select(*SERVING_COLUMNS))
+    return append_rows(delete_matching(target, staging), staging)
 
 
 def serving_load_diff(target: DataFrame, batch: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F, types as T
 
-from threadline.functions import end_of_day_epoch, partition_parts
+from threadline.functions import end_of_day_epoch, partition_parts, partition_path
 from threadline.operators.cleaning import (
     conform_to_table,
     curate,
@@ -32,7 +32,7 @@ from threadline.operators.listings import ranked_listing
 from threadline.schemas import CURATED_COLUMNS, CURATED_SCHEMA, RAW_POST_COLUMNS
 from threadline.sources.raw_zone import (
     PARTITION_COLUMNS,
-    land_raw_posts,
+    land_raw_jsonl,
     parse_raw_zone,
     read_raw_lines,
     run_date_of,
@@ -80,9 +80,7 @@ class Zones:
 
     def raw_key(self, community: Column, ds: Column) -> Column:
         """Path of a community-day's raw files relative to the raw zone."""
-        year, month, day = partition_parts(ds)
-        return F.concat(F.lit("community="), community, F.lit("/year="), year, F.lit("/month="), month,
-                        F.lit("/day="), day)
+        return F.concat(F.lit("community="), community, F.lit("/"), partition_path(ds))
 
 
 class NoCandidatesError(ValueError):
@@ -135,7 +133,7 @@ def extract_and_land(spark: SparkSession, sightings: DataFrame, communities: Dat
     listing = hot_listings(sightings, communities, run_date, run_date, n)
     if listing.isEmpty():
         raise NoCandidatesError(f"no enabled community has a post to land for {run_date}")
-    land_raw_posts(listing, zones.raw)
+    land_raw_jsonl(listing, zones.raw)
     manifest = land_manifest(spark, zones, run_date, run_date)
     _write_report(manifest, f"{zones.runs(run_date)}/manifest")
     manifest = spark.read.json(f"{zones.runs(run_date)}/manifest", schema=manifest.schema)
@@ -162,7 +160,7 @@ def curate_raw(raw: DataFrame, keys: list[str], tiebreak: list[Column], processe
     return curate(raw, keys, [F.col("extracted_at")] + tiebreak, processed_date)
 
 
-def write_curated_day(curated: DataFrame, zones: Zones, run_date: dt.date) -> str:
+def write_curated_parquet(curated: DataFrame, zones: Zones, run_date: dt.date) -> str:
     """Replaces one curated day (static overwrite of its folder), partitioned by community.
 
     The rebalance hint lets adaptive execution split a large community into
@@ -189,6 +187,11 @@ def read_curated_day(spark: SparkSession, zones: Zones, run_date: dt.date) -> Da
     return spark.read.schema(CURATED_SCHEMA).parquet(zones.curated_day(run_date)).select(*CURATED_COLUMNS)
 
 
+def stage_parquet(spark: SparkSession, zones: Zones, run_date: dt.date) -> DataFrame:
+    """A curated day staged for loading: read with its declared schema and fitted to the serving table."""
+    return conform_to_table(read_curated_day(spark, zones, run_date))
+
+
 def transform_raw(spark: SparkSession, raw: DataFrame, zones: Zones, run_date: dt.date,
                   tiebreak: list[Column], processed_date: dt.date | None = None) -> dict:
     """Curates one run date's raw rows and writes the curated day.
@@ -203,7 +206,7 @@ def transform_raw(spark: SparkSession, raw: DataFrame, zones: Zones, run_date: d
     made = Observation("curated")
     counted_raw = raw.observe(seen, F.count(F.lit(1)).alias("rows"))
     curated = curate_raw(counted_raw, ["id"], tiebreak, processed_date or run_date)
-    path = write_curated_day(curated.observe(made, F.count(F.lit(1)).alias("rows")), zones, run_date)
+    path = write_curated_parquet(curated.observe(made, F.count(F.lit(1)).alias("rows")), zones, run_date)
     raw_count, curated_count = seen.get["rows"], made.get["rows"]
     stats = {"raw_count": raw_count, "curated_count": curated_count,
              "dropped_count": raw_count - curated_count, "output_uri": path}
@@ -229,7 +232,7 @@ def load_day(spark: SparkSession, zones: Zones, run_date: dt.date, adopt_path: s
     """
     table = ServingTable(spark, zones.serving)
     table.ensure(adopt_path)
-    batch = conform_to_table(read_curated_day(spark, zones, run_date))
+    batch = stage_parquet(spark, zones, run_date)
     version = table.upsert(batch, run_key=f"daily:{run_date.isoformat()}", max_layers=max_layers)
     rows = table.read(version).select("id").count()
     report = {"version": version, "row_count": rows}
@@ -260,7 +263,7 @@ def backfill_serving(spark: SparkSession, sightings: DataFrame, communities: Dat
     the sequential runs up to that day. Days without candidates are skipped.
     """
     listing = hot_listings(sightings, communities, first_day, last_day, n)
-    land_raw_posts(listing, zones.raw)
+    land_raw_jsonl(listing, zones.raw)
     days = listing.select("ds", "subreddit").distinct()
     raw = _landed_raw(spark, zones, days, first_day, last_day)
     curated = curate_raw(raw, ["ds", "id"], [F.struct(*RAW_POST_COLUMNS)], F.col("ds"))

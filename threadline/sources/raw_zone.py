@@ -63,7 +63,7 @@ def write_landed_lines(lines: DataFrame, root: str) -> None:
      .partitionBy(*PARTITION_COLUMNS).text(root))
 
 
-def land_raw_posts(posts: DataFrame, root: str) -> None:
+def land_raw_jsonl(posts: DataFrame, root: str) -> None:
     """Lands normalised raw posts as JSON Lines per community and run date.
 
     `posts` has the 14 raw fields plus `ds` and `line_no` (listing position).
@@ -82,6 +82,20 @@ def land_raw_posts(posts: DataFrame, root: str) -> None:
      .partitionBy(*PARTITION_COLUMNS).text(root))
 
 
+def scan_jsonl(spark: SparkSession, paths: list[str], infer_schema: bool = False) -> DataFrame:
+    """Raw posts of a list of JSON Lines files or folders (e.g. the paths of a landing manifest).
+
+    By default every non-blank line is one raw row parsed strictly into the 14
+    declared raw fields (a malformed line gives a row of nulls and still
+    counts). With `infer_schema`, Spark's JSON reader infers the schema
+    instead, in PERMISSIVE mode.
+    """
+    if infer_schema:
+        return spark.read.option("mode", "PERMISSIVE").json(paths)
+    lines = spark.read.option("recursiveFileLookup", "true").text(paths)
+    return parse_raw_zone(lines).select(*RAW_POST_COLUMNS)
+
+
 def read_raw_lines(spark: SparkSession, root: str) -> DataFrame:
     """The raw zone as text lines with typed partition columns."""
     return spark.read.schema(RAW_LINES_SCHEMA).text(root)
