@@ -6,7 +6,7 @@ WITH batch AS (
   FROM batch WHERE score >= 0 AND created_utc IS NOT NULL
 )
 SELECT CASE WHEN score IS NULL THEN 'null_score' WHEN score < 0 THEN 'negative_score'
-            ELSE 'null_created' END AS reason, *
+            ELSE 'null_created' END AS reason, * REPLACE (timezone('UTC', fetched_at) AS fetched_at)
 FROM batch WHERE score IS NULL OR score < 0 OR created_utc IS NULL
 UNION ALL
-SELECT 'duplicate' AS reason, * EXCLUDE (rn) FROM ranked WHERE rn > 1
+SELECT 'duplicate' AS reason, * EXCLUDE (rn) REPLACE (timezone('UTC', fetched_at) AS fetched_at) FROM ranked WHERE rn > 1

@@ -1,3 +1,3 @@
-SELECT subreddit, time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start, count(*) AS sightings,
+SELECT subreddit, time_bucket(INTERVAL 1 HOUR, timezone('UTC', fetched_at)) AS window_start, count(*) AS sightings,
        count(DISTINCT id) AS posts
 FROM post_sightings GROUP BY ALL
