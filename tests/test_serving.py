@@ -93,3 +93,25 @@ def test_long_chains_are_compacted_without_changing_rows(spark, scratch):
         table.upsert(staged, run_key=f"day{i}", max_layers=2)
         assert table.layer_count() <= 2
     assert pairs(table.read()) == pairs(expected)
+
+
+def test_compacted_snapshot_is_not_shuffled_when_read(spark, scratch):
+    table = ServingTable(spark, f"{scratch}/serving")
+    table.ensure()
+    table.upsert(rows_of(spark, [(f"p{i}", i) for i in range(200)]), run_key="day1")
+    table.compact(buckets=4)
+    table.upsert(rows_of(spark, [(f"p{i}", -i) for i in range(0, 200, 2)]), run_key="day2")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = table.read()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        got = pairs(df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in plan
+    scan_line = next(line for line in plan.splitlines() if "Bucketed: true" in line)
+    above_scan = plan.splitlines()[plan.splitlines().index(scan_line) - 1]
+    assert "Exchange" not in above_scan
+    assert got == sorted([(f"p{i}", -i if i % 2 == 0 else i) for i in range(200)], key=lambda p: p[0])
