@@ -79,3 +79,52 @@ def test_curating_curated_rows_again_changes_nothing(spark):
                                F.lit(1).cast("long").alias("fetch_id"), F.lit(1).alias("listing_rank"))
     twice = cleaning.curate_posts(as_sightings, day)
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+
+
+def test_notebook_answers_match_a_direct_computation(spark):
+    from threadline.operators import analytics
+    served = tables.served_posts(spark, data_dir("sf0.01"))
+    rows = served.collect()
+    answers = analytics.notebook_answers(served).collect()
+    volume = {r.subreddit: r.value for r in answers if r.question == "post_volume"}
+    expected = {}
+    for r in rows:
+        if r.subreddit is not None:
+            expected[r.subreddit] = expected.get(r.subreddit, 0) + 1
+    assert volume == expected
+    share = next(r.value for r in answers if r.question == "high_engagement_share")
+    assert abs(share - sum(1 for r in rows if r.high_engagement) / len(rows)) < 1e-12
+    by_community = {}
+    for r in rows:
+        if r.subreddit is not None and r.num_comments is not None and r.score is not None:
+            by_community.setdefault(r.subreddit, []).append((float(r.num_comments), float(r.score)))
+    for r in answers:
+        if r.question != "score_comments_correlation" or r.value is None:
+            continue
+        pts = by_community[r.subreddit]
+        n = len(pts)
+        mx, my = sum(p[0] for p in pts) / n, sum(p[1] for p in pts) / n
+        cov = sum((p[0] - mx) * (p[1] - my) for p in pts)
+        sx = sum((p[0] - mx) ** 2 for p in pts) ** 0.5
+        sy = sum((p[1] - my) ** 2 for p in pts) ** 0.5
+        assert abs(r.value - cov / (sx * sy)) < 1e-9
+    words = [(r.word, r.value) for r in answers if r.question == "top_title_word"]
+    assert words == [(r.word, float(r.occurrences)) for r in analytics.top_title_words(served).collect()]
+
+
+def test_landing_manifest_counts_current_non_blank_lines(spark):
+    from threadline.operators import audits
+    landed = tables.landed_lines(spark, data_dir("sf0.01"))
+    day = landed.agg(F.max("ds")).first()[0]
+    rows = [r for r in landed.collect() if r.ds == day]
+    newest = {}
+    for r in rows:
+        newest[r.path] = max(newest.get(r.path, 0), r.attempt)
+    expected = {}
+    for r in rows:
+        if r.attempt == newest[r.path] and r.line.strip(" \t\n\r\f\v") != "":
+            expected[r.path] = expected.get(r.path, 0) + 1
+    got = {r.key: r.record_count for r in audits.landing_manifest(landed, day, root="s3://bucket/forum").collect()}
+    assert got == expected
+    assert all(r.uri == "s3://bucket/forum/" + r.key and r.date == day.isoformat()
+               for r in audits.landing_manifest(landed, day, root="s3://bucket/forum").collect())
