@@ -17,6 +17,6 @@ def test_job_matches_reference_sql(spark, name):
 
 @pytest.mark.parametrize("name", [n for n in NAMES if not n.startswith(("backfill", "stream", "restart"))])
 def test_job_matches_reference_sql_on_odd_rows(spark, name):
-    folder = data_dir("sf0.001").replace("sf0.001", "odd")
+    folder = data_dir("odd")
     report = compare(getattr(jobs, name)(spark, folder), folder, sql.load(name))
     assert report is None, report

@@ -16,7 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 def forum_session(app_name: str = "threadline", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, adaptive execution, no UI."""
+    """A session configured the way the jobs expect: UTC, adaptive execution, no UI.
+
+    Streaming state (one entry per post, kept because no row is ever dropped
+    as late) lives in RocksDB on executor disk rather than on the JVM heap.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -24,7 +28,9 @@ def forum_session(app_name: str = "threadline", master: str | None = None,
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
