@@ -93,3 +93,22 @@ def test_scan_jsonl_counts_malformed_lines_as_raw_rows(spark, scratch):
     assert union_batches(rows.select("id"), rows.select("id", "score")).columns == ["id", "score"]
     with pytest.raises(ValueError):
         raw_count(rows.where("false"))
+
+
+def test_rewriting_several_days_replaces_each_whole_day(spark, scratch):
+    from pyspark.sql import functions as F
+    from threadline.operators import cleaning
+    sightings = tables.post_sightings(spark, data_dir("sf0.001"))
+    last = jobs.latest_run_date(sightings)
+    days = sightings.where(F.col("ds") >= F.lit(last - dt.timedelta(days=1)))
+    zones = daily.Zones(scratch)
+    curated = cleaning.curate(cleaning.normalize_posts(days, keep=["ds", "fetched_at", "fetch_id", "listing_rank"]),
+                              ["ds", "id"], cleaning.sighting_recency(), F.col("ds"))
+    daily.write_curated_days(curated, zones)
+    first_count = daily.read_curated_day(spark, zones, last).count()
+    # Rewrite keeping one community only: the other communities of the day must disappear.
+    keep = curated.where(F.col("ds") == F.lit(last)).select("subreddit").first()[0]
+    daily.write_curated_days(curated.where(F.col("subreddit") == keep), zones)
+    again = daily.read_curated_day(spark, zones, last)
+    assert {r.subreddit for r in again.select("subreddit").distinct().collect()} == {keep}
+    assert again.count() <= first_count
