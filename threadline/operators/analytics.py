@@ -127,8 +127,8 @@ def notebook_answers(served: DataFrame, top_words: int = 15) -> DataFrame:
     """The four notebook questions in one long table.
 
     Rows are (question, subreddit, word, value): post volume per community,
-    the score-comments correlation and point count per community, the
-    high-engagement share, and the most frequent title words.
+    the score-comments correlation and number of plotted points per
+    community, the high-engagement share, and the most frequent title words.
     """
     volume = posts_per_community(served).select(
         F.lit("post_volume").alias("question"), "subreddit", F.lit(None).cast("string").alias("word"),
@@ -140,6 +140,8 @@ def notebook_answers(served: DataFrame, top_words: int = 15) -> DataFrame:
         F.count(F.lit(1)).alias("points"))
     correlation = points.select(F.lit("score_comments_correlation").alias("question"), "subreddit",
                                 F.lit(None).cast("string").alias("word"), F.col("corr").alias("value"))
+    point_counts = points.select(F.lit("score_comments_points").alias("question"), "subreddit",
+                                 F.lit(None).cast("string").alias("word"), F.col("points").cast("double").alias("value"))
     share = high_engagement_share(served).select(
         F.lit("high_engagement_share").alias("question"), F.lit(None).cast("string").alias("subreddit"),
         F.lit(None).cast("string").alias("word"),
@@ -147,4 +149,5 @@ def notebook_answers(served: DataFrame, top_words: int = 15) -> DataFrame:
     words = top_title_words(served, top_words).select(
         F.lit("top_title_word").alias("question"), F.lit(None).cast("string").alias("subreddit"),
         "word", F.col("occurrences").cast("double").alias("value"))
-    return volume.unionByName(correlation).unionByName(share).unionByName(words)
+    return (volume.unionByName(correlation).unionByName(point_counts).unionByName(share)
+            .unionByName(words))
