@@ -112,3 +112,21 @@ def test_rewriting_several_days_replaces_each_whole_day(spark, scratch):
     again = daily.read_curated_day(spark, zones, last)
     assert {r.subreddit for r in again.select("subreddit").distinct().collect()} == {keep}
     assert again.count() <= first_count
+
+
+def test_catalog_sees_later_partitions_after_recovery_and_empty_ranges_are_empty(spark, scratch):
+    from pyspark.sql import functions as F
+    from threadline.sources import raw_zone
+    landed = raw_zone.current_landed_lines(tables.landed_lines(spark, data_dir("sf0.001")))
+    last = landed.agg(F.max("ds")).first()[0]
+    zones = daily.Zones(scratch)
+    raw_zone.write_landed_lines(landed.where(F.col("ds") < F.lit(last)), zones.raw)
+    table = "raw_lines_" + os.path.basename(scratch).replace("-", "_")
+    before = raw_zone.register_raw_zone(spark, zones.raw, table).count()
+    raw_zone.write_landed_lines(landed.where(F.col("ds") == F.lit(last)), zones.raw)
+    raw_zone.recover_raw_zone(spark, table)
+    after = raw_zone.parse_raw_zone(spark.table(table)).count()
+    non_blank = landed.where(~F.col("line").rlike(r"^\s*$"))
+    assert (before, after) == (non_blank.where(F.col("ds") < F.lit(last)).count(), non_blank.count())
+    assert raw_zone.scan_day_range(spark, zones.raw, last + dt.timedelta(days=1),
+                                   last + dt.timedelta(days=9)).count() == 0

@@ -128,3 +128,55 @@ def test_landing_manifest_counts_current_non_blank_lines(spark):
     assert got == expected
     assert all(r.uri == "s3://bucket/forum/" + r.key and r.date == day.isoformat()
                for r in audits.landing_manifest(landed, day, root="s3://bucket/forum").collect())
+
+
+RAW_KINDS = {
+    "id": "string", "title": "string", "author": "string", "score": "integer", "upvote_ratio": "number",
+    "num_comments": "integer", "created_utc": "number", "subreddit": "string", "url": "string",
+    "selftext": "string", "is_video": "boolean", "over_18": "boolean", "stickied": "boolean",
+    "extracted_at": "string",
+}
+MISSING = object()
+json_values = st.one_of(
+    st.none(), st.just(MISSING), st.booleans(), st.integers(-2 ** 62, 2 ** 62),
+    st.floats(allow_nan=False, allow_infinity=False, width=64), st.text(max_size=12))
+
+
+def expected_fields(line):
+    """Brute force: Python's JSON parser plus the kind rules, field by field."""
+    import json
+    try:
+        obj = json.loads(line)
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return {k: None for k in RAW_KINDS}
+    out = {}
+    for key, kind in RAW_KINDS.items():
+        v = obj.get(key)
+        ok = {"string": isinstance(v, str),
+              "integer": isinstance(v, int) and not isinstance(v, bool),
+              "number": isinstance(v, (int, float)) and not isinstance(v, bool),
+              "boolean": isinstance(v, bool)}[kind]
+        out[key] = (float(v) if kind == "number" else v) if ok else None
+    return out
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(st.fixed_dictionaries({k: json_values for k in RAW_KINDS}),
+                          st.integers(0, 3), st.booleans()), min_size=1, max_size=15))
+def test_raw_line_parsing_matches_python_json(spark, records):
+    import json
+    from threadline.functions import parse_raw_line
+    lines = []
+    for values, damage, ascii_only in records:
+        obj = {k: v for k, v in values.items() if v is not MISSING}
+        if damage == 1:
+            obj["edited"] = True
+        line = json.dumps(obj, ensure_ascii=ascii_only)
+        if damage == 2:
+            line = line[: len(line) // 2]
+        lines.append(line)
+    got = spark.createDataFrame([(x,) for x in lines], "line string").select(parse_raw_line("line").alias("r"))
+    for line, row in zip(lines, got.collect()):
+        assert row.r.asDict() == expected_fields(line), line
