@@ -70,6 +70,7 @@ def test_utc_text_ignores_session_time_zone(spark):
 
 
 def test_parse_raw_line_is_strict_about_json_kinds(spark):
+    # Made-up landed lines, some deliberately wrong-typed or truncated.
     lines = [
         '{"id": "a", "title": 123, "score": "12", "num_comments": 3, "created_utc": 17, "is_video": "true",'
         ' "edited": true, "upvote_ratio": null}',

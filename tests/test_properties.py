@@ -168,6 +168,7 @@ def expected_fields(line):
 def test_raw_line_parsing_matches_python_json(spark, records):
     import json
     from threadline.functions import parse_raw_line
+    # Made-up landed lines: random values, some with an extra key or truncated on purpose.
     lines = []
     for values, damage, ascii_only in records:
         obj = {k: v for k, v in values.items() if v is not MISSING}
