@@ -130,3 +130,19 @@ def test_catalog_sees_later_partitions_after_recovery_and_empty_ranges_are_empty
     assert (before, after) == (non_blank.where(F.col("ds") < F.lit(last)).count(), non_blank.count())
     assert raw_zone.scan_day_range(spark, zones.raw, last + dt.timedelta(days=1),
                                    last + dt.timedelta(days=9)).count() == 0
+
+
+def test_files_left_by_earlier_runs_are_not_read(spark, folder, scratch):
+    sightings, communities = tables.post_sightings(spark, folder), tables.communities(spark, folder)
+    day = jobs.latest_run_date(sightings)
+    served = f"{folder}/served_posts.parquet"
+    clean = serving_rows(daily.run_daily(spark, sightings, communities, daily.Zones(f"{scratch}/clean"), day,
+                                         adopt_path=served))
+    zones = daily.Zones(f"{scratch}/stale")
+    # A made-up file from an earlier run, for a community this run does not land.
+    stale = f"{zones.raw}/community=retired/year={day:%Y}/month={day:%m}/day={day:%d}"
+    spark.createDataFrame([('{"id": "zz1", "score": 5, "created_utc": 1.0, "subreddit": "retired"}',)],
+                          "value string").write.text(stale)
+    assert serving_rows(daily.run_daily(spark, sightings, communities, zones, day, adopt_path=served)) == clean
+    manifest = spark.read.json(f"{zones.runs(day)}/manifest")
+    assert "retired" not in {r.subreddit for r in manifest.collect()}

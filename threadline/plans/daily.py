@@ -39,6 +39,7 @@ from threadline.sources.raw_zone import (
     read_raw_lines,
     run_date_of,
 )
+from threadline.session import cut_lineage
 from threadline.sources.serving import ServingTable
 
 # The curated zone read as one table: curated columns plus the date partitions.
@@ -109,9 +110,19 @@ def hot_listings(sightings: DataFrame, communities: DataFrame, first_day: dt.dat
     return normalize_posts(ranked, keep=["ds", "rank"]).withColumnRenamed("rank", "line_no")
 
 
+def listing_manifest(listing: DataFrame, zones: Zones) -> DataFrame:
+    """One manifest row per community and run date of a landed listing: location and record count."""
+    counted = listing.groupBy("subreddit", "ds").agg(F.count(F.lit(1)).alias("record_count"))
+    key = zones.raw_key(F.col("subreddit"), F.col("ds"))
+    return counted.select(
+        "subreddit", F.concat(F.lit(zones.raw + "/"), key).alias("uri"), key.alias("key"),
+        F.lit(zones.raw).alias("root"), "record_count", F.date_format("ds", "yyyy-MM-dd").alias("date"))
+
+
 def land_manifest(spark: SparkSession, zones: Zones, first_day: dt.date, last_day: dt.date,
                   communities: DataFrame | None = None) -> DataFrame:
-    """One row per landed, non-empty community file of the run dates, read from the raw zone."""
+    """One row per non-empty community file of the run dates found in the raw zone (an audit view:
+    it also lists files left by earlier runs)."""
     lines = read_raw_lines(spark, zones.raw).where(run_date_of().between(F.lit(first_day), F.lit(last_day)))
     if communities is not None:
         lines = lines.join(communities.select(F.col("subreddit").alias("community")), "community", "left_semi")
@@ -132,11 +143,14 @@ def extract_and_land(spark: SparkSession, sightings: DataFrame, communities: Dat
     Returns the landed records (line_no and the 14 raw fields) and
     the landing manifest. Fails without writing when no community has a candidate.
     """
-    listing = hot_listings(sightings, communities, run_date, run_date, n)
+    # At most n rows per community: materialised once, then landed, counted and returned.
+    listing = cut_lineage(hot_listings(sightings, communities, run_date, run_date, n))
     if listing.isEmpty():
         raise NoCandidatesError(f"no enabled community has a post to land for {run_date}")
     land_raw_jsonl(listing, zones.raw)
-    manifest = land_manifest(spark, zones, run_date, run_date)
+    # The manifest lists only what this run landed: an older file of a community that landed
+    # nothing now stays on disk and must not be read.
+    manifest = listing_manifest(listing, zones)
     _write_report(manifest, f"{zones.runs(run_date)}/manifest")
     manifest = spark.read.json(f"{zones.runs(run_date)}/manifest", schema=manifest.schema)
     return listing.select(F.col("line_no").cast("int"), *RAW_POST_COLUMNS), manifest
@@ -283,7 +297,8 @@ def backfill_serving(spark: SparkSession, sightings: DataFrame, communities: Dat
     publishes one version per day, in date order, so each version equals
     the sequential runs up to that day. Days without candidates are skipped.
     """
-    listing = hot_listings(sightings, communities, first_day, last_day, n)
+    # At most n rows per community and day: materialised once for landing and for the day list.
+    listing = cut_lineage(hot_listings(sightings, communities, first_day, last_day, n))
     land_raw_jsonl(listing, zones.raw)
     days = listing.select("ds", "subreddit").distinct()
     raw = _landed_raw(spark, zones, days, first_day, last_day)
