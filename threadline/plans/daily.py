@@ -192,13 +192,16 @@ def write_curated_parquet(curated: DataFrame, zones: Zones, run_date: dt.date, r
     return path
 
 
-def write_curated_days(curated: DataFrame, zones: Zones, parallel_days: int = 8) -> list[dt.date]:
+def write_curated_days(curated: DataFrame, zones: Zones, days: list[dt.date] | None = None,
+                       parallel_days: int = 8) -> list[dt.date]:
     """Writes curated rows of several run dates (with `ds`), replacing each whole day.
 
     The rows are staged once, partitioned by run date and grouped by
     community (rebalanced, so a large community-day spans several files), in
     a fresh folder; then each day's folder is replaced by a static overwrite
-    that copies only that day's staged partition, without another shuffle. Day jobs are
+    that copies only that day's staged partition, without another shuffle.
+    With `days`, exactly those days are replaced, a day without curated rows
+    becoming empty; otherwise the days present in `curated`. Day jobs are
     independent, so up to `parallel_days` run at once. Returns the days written.
     """
     spark = curated.sparkSession
@@ -207,7 +210,8 @@ def write_curated_days(curated: DataFrame, zones: Zones, parallel_days: int = 8)
      .write.partitionBy("ds").parquet(staging))
     staged = spark.read.schema(T.StructType(CURATED_SCHEMA.fields + [T.StructField("ds", T.DateType())])).parquet(
         staging)
-    days = [r.ds for r in staged.select("ds").distinct().collect()]
+    if days is None:
+        days = [r.ds for r in staged.select("ds").distinct().collect()]
 
     def replace(day: dt.date) -> None:
         write_curated_parquet(staged.where(F.col("ds") == F.lit(day)), zones, day, rebalance=False)
@@ -300,11 +304,14 @@ def backfill_serving(spark: SparkSession, sightings: DataFrame, communities: Dat
     # At most n rows per community and day: materialised once for landing and for the day list.
     listing = cut_lineage(hot_listings(sightings, communities, first_day, last_day, n))
     land_raw_jsonl(listing, zones.raw)
-    days = listing.select("ds", "subreddit").distinct()
-    raw = _landed_raw(spark, zones, days, first_day, last_day)
+    landed = listing.select("ds", "subreddit").distinct()
+    raw = _landed_raw(spark, zones, landed, first_day, last_day)
     curated = curate_raw(raw, ["ds", "id"], [F.struct(*RAW_POST_COLUMNS)], F.col("ds"))
-    write_curated_days(curated, zones)
-    staged = spark.read.schema(CURATED_ZONE_SCHEMA).parquet(zones.curated).where(run_date_of().between(F.lit(first_day), F.lit(last_day)))
+    # One entry per landed run date (bounded by the calendar).
+    days = sorted(r.ds for r in landed.select("ds").distinct().collect())
+    write_curated_days(curated, zones, days)
+    staged = (spark.read.schema(CURATED_ZONE_SCHEMA).parquet(zones.curated)
+              .where(run_date_of().isin(days)))
     batches = conform_to_table(staged.select(*CURATED_COLUMNS, run_date_of().alias("ds"))).withColumn(
         "ds", F.col("processed_date"))
     table = ServingTable(spark, zones.serving)
