@@ -115,3 +115,13 @@ def test_compacted_snapshot_is_not_shuffled_when_read(spark, scratch):
     above_scan = plan.splitlines()[plan.splitlines().index(scan_line) - 1]
     assert "Exchange" not in above_scan
     assert got == sorted([(f"p{i}", -i if i % 2 == 0 else i) for i in range(200)], key=lambda p: p[0])
+
+
+def test_rerun_after_compaction_adds_nothing(spark, scratch):
+    table = ServingTable(spark, f"{scratch}/serving")
+    table.ensure()
+    for i in range(3):
+        table.upsert(rows_of(spark, [(f"p{i}", i), (None, i)]), run_key=f"day{i}", max_layers=2)
+    once = pairs(table.read())
+    table.upsert(rows_of(spark, [("p2", 2), (None, 2)]), run_key="day2", max_layers=2)
+    assert pairs(table.read()) == once
