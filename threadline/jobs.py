@@ -48,36 +48,44 @@ def end_of_latest_run_date(df: DataFrame) -> float:
 # -- normalise, filter, deduplicate, curate, conform -------------------------
 
 def normalize_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sighting as the 14 raw post fields (deleted authors filled, self text bounded, UTC extraction time)."""
     return cleaning.normalize_posts(tables.post_sightings(spark, folder))
 
 
 def normalize_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fetched comment (not 'load more' stubs) as the 9 comment fields."""
     return cleaning.normalize_comments(tables.comment_sightings(spark, folder))
 
 
 def select_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Sightings of the communities enabled for the run, matched exactly."""
     return cleaning.select_communities(tables.post_sightings(spark, folder), tables.communities(spark, folder))
 
 
 def filter_valid_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sightings passing both row rules of cleaning: score >= 0 and a known creation time."""
     return cleaning.filter_valid_posts(tables.post_sightings(spark, folder))
 
 
 def dedup_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest sighting of every post id."""
     return cleaning.dedup_posts(tables.post_sightings(spark, folder))
 
 
 def curate_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaning step for the latest run date: one curated row per post with five derived columns."""
     sightings = tables.post_sightings(spark, folder)
     return cleaning.curate_posts(sightings, latest_run_date(sightings))
 
 
 def conform_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest run date's curated posts fitted to the 17 serving columns."""
     sightings = tables.post_sightings(spark, folder)
     return cleaning.conform_to_table(cleaning.curate_posts(sightings, latest_run_date(sightings)))
 
 
 def oversize_field_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated values of the latest run date that do not fit the serving columns."""
     sightings = tables.post_sightings(spark, folder)
     return cleaning.oversize_field_violations(cleaning.curate_posts(sightings, latest_run_date(sightings)))
 
@@ -93,6 +101,7 @@ def quarantine_rejected_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run date and community, how many sightings break each cleaning and loading rule."""
     return cleaning.validation_report(tables.post_sightings(spark, folder))
 
 
@@ -103,6 +112,7 @@ def _latest_day_batch(sightings: DataFrame) -> DataFrame:
 
 
 def delete_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Serving rows that a load of the latest run date's sightings would keep (the delete half of the upsert)."""
     sightings = tables.post_sightings(spark, folder)
     staged = sightings.where(F.col("ds") == F.lit(latest_run_date(sightings)))
     return upsert.delete_matching(tables.served_posts(spark, folder), staged)
@@ -120,6 +130,7 @@ def upsert_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serving_load_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What loading the latest run date would insert, replace, remove and keep, per community."""
     sightings = tables.post_sightings(spark, folder)
     return upsert.serving_load_diff(tables.served_posts(spark, folder), _latest_day_batch(sightings))
 
@@ -132,68 +143,84 @@ def ensure_posts_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def comments_for_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetched comment rows of the posts in the serving table."""
     return comments.comments_for_posts(tables.comment_sightings(spark, folder), tables.served_posts(spark, folder))
 
 
 # -- analytics over the serving table ------------------------------------------
 
 def table_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The serving table's row count, to verify a load."""
     return analytics.table_row_count(tables.served_posts(spark, folder))
 
 
 def posts_per_community(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts per community, largest first: the post-volume chart's data."""
     return analytics.posts_per_community(tables.served_posts(spark, folder))
 
 
 def distinct_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """The communities present in the serving table."""
     return analytics.distinct_communities(tables.served_posts(spark, folder))
 
 
 def high_engagement_share(spark: SparkSession, folder: str) -> DataFrame:
+    """High-engagement posts and all posts of the serving table."""
     return analytics.high_engagement_share(tables.served_posts(spark, folder))
 
 
 def high_engagement_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The serving table's high-engagement posts."""
     return analytics.high_engagement_posts(tables.served_posts(spark, folder))
 
 
 def score_vs_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post's comments and score by community: the scatter plot's points."""
     return analytics.score_vs_comments(tables.served_posts(spark, folder))
 
 
 def title_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every title word over the serving table."""
     return analytics.title_word_counts(tables.served_posts(spark, folder))
 
 
 def top_title_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 most frequent title words of the serving table."""
     return analytics.top_title_words(tables.served_posts(spark, folder))
 
 
 def top_title_words_per_community(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 most frequent title words of each community."""
     return analytics.top_title_words_per_community(tables.served_posts(spark, folder))
 
 
 def top_authors_per_community(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most active posting authors of each community."""
     return analytics.top_authors_per_community(tables.served_posts(spark, folder))
 
 
 def sample_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """A stable 1,000-row preview of the serving table."""
     return analytics.sample_posts(tables.served_posts(spark, folder))
 
 
 def high_engagement_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten strongest high-engagement posts."""
     return analytics.high_engagement_preview(tables.served_posts(spark, folder))
 
 
 def community_engagement_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts, high-engagement posts, their share, mean ratio and comments per community."""
     return analytics.community_engagement_summary(tables.served_posts(spark, folder))
 
 
 def crossposted_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links posted as several posts or in several communities."""
     return analytics.crossposted_links(tables.served_posts(spark, folder))
 
 
 def analytics_notebook(spark: SparkSession, folder: str) -> DataFrame:
+    """The four notebook questions (volume, score against comments, engagement, title words) as one table."""
     return analytics.notebook_answers(tables.served_posts(spark, folder))
 
 
@@ -205,97 +232,119 @@ def _listing(spark: SparkSession, folder: str, mode: str) -> DataFrame:
 
 
 def listing_hot(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 100 'hot' sightings per community as of the end of the latest run date."""
     return _listing(spark, folder, "hot")
 
 
 def listing_new(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 newest sightings per community as of the end of the latest run date."""
     return _listing(spark, folder, "new")
 
 
 def listing_top(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 best-scoring sightings per community of the day before the end of the latest run date."""
     return _listing(spark, folder, "top")
 
 
 def listing_rising(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 100 'rising' sightings per community as of the end of the latest run date."""
     return _listing(spark, folder, "rising")
 
 
 def top_level_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 100 top-level comments of each post, in source order."""
     return listings.top_level_comments(tables.comment_sightings(spark, folder))
 
 
 # -- listings and posts over time --------------------------------------------
 
 def post_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's first and last sighting, sightings, days, communities, peak and final score."""
     return history.post_lifecycle(tables.post_sightings(spark, folder))
 
 
 def daily_score_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's end-of-day score and comments per run date, with the change since its previous day."""
     return history.daily_score_snapshot(tables.post_sightings(spark, folder))
 
 
 def listing_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts entering, staying in and leaving each community's daily hot listing."""
     return history.listing_churn(tables.post_sightings(spark, folder))
 
 
 def daily_volume_per_community(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated posts and high-engagement posts per run date and community."""
     return history.daily_volume_per_community(tables.post_sightings(spark, folder))
 
 
 def daily_title_word_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Title-word occurrences per run date and community over each day's curated posts."""
     return history.daily_title_word_trend(tables.post_sightings(spark, folder))
 
 
 def first_sighting_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How long posts take from creation to their first sighting, per community."""
     return history.first_sighting_delay(tables.post_sightings(spark, folder))
 
 
 def served_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """Served posts whose newest sighting is later than the served row, with the score gap."""
     return history.served_staleness(tables.served_posts(spark, folder), tables.post_sightings(spark, folder))
 
 
 # -- comments -------------------------------------------------------------------
 
 def comment_activity_per_post(spark: SparkSession, folder: str) -> DataFrame:
+    """Per served post: distinct comments, top-level comments, commenters, submitter replies."""
     return comments.comment_activity_per_post(tables.comment_sightings(spark, folder),
                                               tables.served_posts(spark, folder))
 
 
 def comment_thread_roots(spark: SparkSession, folder: str) -> DataFrame:
+    """Every comment's top-level ancestor and depth, following parent links to any depth."""
     return comments.comment_thread_roots(tables.comment_sightings(spark, folder))
 
 
 def author_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per author: served posts, their communities and score, comments and commented posts."""
     return comments.author_activity(tables.served_posts(spark, folder), tables.comment_sightings(spark, folder))
 
 
 # -- fetch and landing audits --------------------------------------------------
 
 def extraction_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Items fetched and full pages of 100 per listing request."""
     return audits.extraction_stats(tables.fetch_log(spark, folder), tables.post_sightings(spark, folder))
 
 
 def late_fetch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing requests that ran on a later day than their run date, with their sightings."""
     return audits.late_fetch_report(tables.fetch_log(spark, folder), tables.post_sightings(spark, folder))
 
 
 def duplicate_sighting_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Sightings written more than once by retried writes."""
     return audits.duplicate_sighting_audit(tables.post_sightings(spark, folder))
 
 
 def fetch_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per enabled community and run date: fetches, retries, empty responses, hot listing fetched."""
     return audits.fetch_coverage(tables.fetch_log(spark, folder), tables.communities(spark, folder))
 
 
 def stale_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files replaced by a later attempt, which must not be read."""
     return raw_zone.stale_landing_files(tables.landed_lines(spark, folder))
 
 
 def landed_line_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per current landed file: blank, malformed, missing-key, extra-key and wrongly typed lines."""
     return audits.landed_line_audit(tables.landed_lines(spark, folder))
 
 
 def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Location and record count of each current, non-empty landed file of the latest run date."""
     landed = tables.landed_lines(spark, folder)
     return audits.landing_manifest(landed, latest_run_date(landed), root=f"{folder.rstrip('/')}/landed")
 
@@ -311,12 +360,14 @@ def _raw_zone_from_landed(spark: SparkSession, folder: str, name: str) -> tuple[
 
 
 def catalog_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed raw zone written as files, registered as a partitioned catalog table and parsed."""
     zones, _ = _raw_zone_from_landed(spark, folder, "catalog")
     table = f"raw_forum_lines_{zones.root.rsplit('-', 1)[-1]}"
     return raw_zone.register_raw_zone(spark, zones.raw, table)
 
 
 def scan_day_range(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw zone's parsed posts over all run dates, reading only the date partitions asked for."""
     zones, landed = _raw_zone_from_landed(spark, folder, "scan")
     first, last = run_date_range(landed)
     return raw_zone.scan_day_range(spark, zones.raw, first, last)
@@ -341,6 +392,7 @@ def _landed_raw_rows(landed: DataFrame, run_date: dt.date | None) -> DataFrame:
 
 
 def transform_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw, curated and dropped counts of the latest landed run date's transform."""
     landed = tables.landed_lines(spark, folder)
     raw = _landed_raw_rows(landed, latest_run_date(landed))
     curated = cleaning.curate(raw, ["id"], [F.col("extracted_at"), F.col("line_id")], F.lit(None))
@@ -379,6 +431,7 @@ def _daily_inputs(spark: SparkSession, folder: str):
 
 
 def extract_and_land(spark: SparkSession, folder: str) -> DataFrame:
+    """The hot listing of the latest run date, landed as JSON Lines per community."""
     sightings, communities, _ = _daily_inputs(spark, folder)
     zones = daily.Zones(new_workspace(spark, "extract"))
     records, _ = daily.extract_and_land(spark, sightings, communities, zones, latest_run_date(sightings))
@@ -396,6 +449,7 @@ def load_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The serving table after the daily run of the latest run date (land, curate, load)."""
     sightings, communities, served_path = _daily_inputs(spark, folder)
     zones = daily.Zones(new_workspace(spark, "daily"))
     return daily.run_daily(spark, sightings, communities, zones, latest_run_date(sightings),
@@ -425,6 +479,7 @@ def compact_serving(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_serving(spark: SparkSession, folder: str) -> DataFrame:
+    """The serving table after the daily run of every run date, in date order."""
     sightings, communities, served_path = _daily_inputs(spark, folder)
     first, last = run_date_range(sightings)
     zones = daily.Zones(new_workspace(spark, "backfill"))
@@ -434,44 +489,53 @@ def backfill_serving(spark: SparkSession, folder: str) -> DataFrame:
 # -- approximate answers ------------------------------------------------------------
 
 def approx_distinct_authors_per_community(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct posting authors per community (within 5%)."""
     return sketches.approx_distinct_authors_per_community(tables.post_sightings(spark, folder))
 
 
 def approx_distinct_posts_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct posts sighted per run date (within 2%)."""
     return sketches.approx_distinct_posts_per_day(tables.post_sightings(spark, folder))
 
 
 def approx_score_quantiles_per_community(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile score per community."""
     return sketches.approx_score_quantiles_per_community(tables.served_posts(spark, folder))
 
 
 def approx_top_title_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent title words of all sightings with bounded counting error."""
     return sketches.approx_top_title_words(tables.post_sightings(spark, folder))
 
 
 # -- streaming ------------------------------------------------------------------------
 
 def stream_curate_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sightings curated as a stream: the current curated row of every post."""
     return streams.stream_curate_posts(spark, f"{folder.rstrip('/')}/post_sightings.parquet",
                                        new_workspace(spark, "stream-curate"))
 
 
 def stream_upsert_serving(spark: SparkSession, folder: str) -> DataFrame:
+    """The serving table after merging the sighting stream into it."""
     base = folder.rstrip("/")
     return streams.stream_upsert_serving(spark, f"{base}/post_sightings.parquet", f"{base}/served_posts.parquet",
                                          new_workspace(spark, "stream-upsert"))
 
 
 def stream_posts_per_community_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Sightings and distinct posts per community and UTC hour, counted as a stream."""
     return streams.stream_posts_per_community_hourly(spark, f"{folder.rstrip('/')}/post_sightings.parquet",
                                                      new_workspace(spark, "stream-hourly"))
 
 
 def stream_land_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The sighting stream landed as JSON Lines per community and run date, read back."""
     return streams.stream_land_raw(spark, f"{folder.rstrip('/')}/post_sightings.parquet",
                                    new_workspace(spark, "stream-land"))
 
 
 def stream_comment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct and top-level comments per post, kept as comments stream in."""
     return streams.stream_comment_counts(spark, f"{folder.rstrip('/')}/comment_sightings.parquet",
                                          new_workspace(spark, "stream-comments"))
