@@ -5,7 +5,7 @@ from threadline.operators import cleaning, upsert
 from threadline.operators.cleaning import conform_to_table, enrich, latest_per_key, normalize_posts, sighting_recency
 from threadline.schemas import CURATED_COLUMNS
 from threadline.sources import tables
-from threadline.streaming import pipelines as streams
+from threadline.streaming import flows as streams
 from tests.compare import data_dir
 
 

@@ -19,7 +19,7 @@ from threadline.plans import daily
 from threadline.session import new_workspace
 from threadline.sources import raw_zone, tables
 from threadline.sources.serving import ServingTable
-from threadline.streaming import pipelines as streams
+from threadline.streaming import flows as streams
 
 
 # -- parameters derived from the data ----------------------------------------
