@@ -20,6 +20,11 @@ def test_run_date_filter_is_pushed_to_the_scan(spark):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
+def test_dedup_limits_rows_per_post_before_the_shuffle(spark):
+    sightings = tables.post_sightings(spark, data_dir("sf0.01"))
+    assert "WindowGroupLimit" in plan_of(cleaning.dedup_posts(sightings))
+
+
 def test_listing_limits_rows_per_community_before_the_shuffle(spark):
     sightings = tables.post_sightings(spark, data_dir("sf0.01"))
     plan = plan_of(listings.listing(sightings, "hot", 1.7e9, 50))

@@ -1,16 +1,17 @@
 """The cleaning step: normalise, filter, deduplicate, enrich and fit posts to the serving table.
 
-Deduplication keeps the newest row per key with a `max_by` aggregate rather
-than a window: the aggregate runs partially on the map side, so a key holding
-a large share of all rows (the null-id group, or a post seen thousands of
-times) is reduced to one row per input partition before the shuffle.
+Deduplication keeps the newest row per key with `row_number() = 1` over a
+window partitioned by the key. Spark plans the rank filter as a
+`WindowGroupLimit` on the map side, so a key holding a large share of all
+rows (the null-id group, or a post seen thousands of times) is reduced to
+one row per input partition before the shuffle.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from threadline.functions import (
     COMMENT_BODY_LIMIT,
@@ -107,11 +108,10 @@ def union_batches(*batches: DataFrame) -> DataFrame:
 
 
 def latest_per_key(df: DataFrame, keys: list[str], recency: list[Column]) -> DataFrame:
-    """One row per key: the row whose `recency` tuple is largest. Null keys form one group."""
-    cols = df.columns
-    return (df.groupBy(*keys)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*recency)).alias("_row"))
-            .select(*[F.col(f"_row.{c}").alias(c) for c in cols]))
+    """One row per key: the row whose `recency` tuple is largest (nulls lowest). Null keys form one group."""
+    newest_first = Window.partitionBy(*keys).orderBy(*[c.desc_nulls_last() for c in recency])
+    return (df.withColumn("_newest", F.row_number().over(newest_first))
+            .where(F.col("_newest") == 1).drop("_newest"))
 
 
 def dedup_posts(sightings: DataFrame) -> DataFrame:
