@@ -52,3 +52,23 @@ def test_top_level_comments_skip_replies_and_stubs(spark):
                                ddl)
     got = [(r.rank, r.id) for r in listings.top_level_comments(df, 5).orderBy("rank").collect()]
     assert got == [(1, "c2"), (2, "c1")]
+
+
+def test_configured_listings_follow_each_communitys_settings(spark):
+    from pyspark.sql import Row
+    rows = [sighting(f"n{i}", i, subreddit="n", created_utc=AS_OF - 3600 * i) for i in range(1, 6)]
+    # t1..t5 are 30..150 hours old, inside a week; t6 is 180 hours old, outside it.
+    rows += [sighting(f"t{i}", i, subreddit="t", created_utc=AS_OF - 3600 * 30 * i) for i in range(1, 7)]
+    df = spark.createDataFrame(rows, SIGHTING_DDL)
+    config = spark.createDataFrame([
+        Row(subreddit="n", enabled=True, sort_by="new", time_period="day", listing_limit=2),
+        Row(subreddit="t", enabled=True, sort_by="top", time_period="week", listing_limit=10),
+        Row(subreddit="x", enabled=False, sort_by="bogus", time_period="day", listing_limit=5)])
+    got = [(r.subreddit, r["rank"], r.id, r.mode) for r in
+           listings.configured_listings(df, config, AS_OF).orderBy("subreddit", "rank").collect()]
+    assert got == [("n", 1, "n1", "new"), ("n", 2, "n2", "new"),
+                   ("t", 1, "t5", "top"), ("t", 2, "t4", "top"), ("t", 3, "t3", "top"),
+                   ("t", 4, "t2", "top"), ("t", 5, "t1", "top")]
+    none = spark.createDataFrame([Row(subreddit="n", enabled=False, sort_by="new", time_period="day",
+                                      listing_limit=2)])
+    assert listings.configured_listings(df, none, AS_OF).count() == 0

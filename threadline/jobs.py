@@ -251,6 +251,14 @@ def listing_rising(spark: SparkSession, folder: str) -> DataFrame:
     return _listing(spark, folder, "rising")
 
 
+def configured_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every enabled community's listing in its configured mode, period and size, as of the end of the
+    latest run date."""
+    sightings = tables.post_sightings(spark, folder)
+    return listings.configured_listings(sightings, tables.communities(spark, folder),
+                                        end_of_latest_run_date(sightings))
+
+
 def top_level_comments(spark: SparkSession, folder: str) -> DataFrame:
     """The first 100 top-level comments of each post, in source order."""
     return listings.top_level_comments(tables.comment_sightings(spark, folder))

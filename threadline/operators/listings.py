@@ -117,3 +117,39 @@ def top_level_comments(comments: DataFrame, n: int = 100) -> DataFrame:
              F.col("id").asc_nulls_last()]
     return (top_n_per_group(candidates, ["post_id"], order, n)
             .select("post_id", "rank", "id", "position", "author", "score", "fetched_at"))
+
+
+def configured_listings(sightings: DataFrame, communities: DataFrame, as_of: float | Column) -> DataFrame:
+    """Every enabled community's listing in its own configured mode, period and size.
+
+    One plan for all modes: each sighting of an enabled community gets the
+    ranking key of that community's mode and passes that mode's age rule; the
+    window limit uses the largest configured size as its constant, so Spark
+    still limits rows per task before the shuffle, and each community's own
+    size is applied after. Unknown modes or periods are errors.
+    """
+    at = _as_of_column(as_of)
+    config = communities.where(F.col("enabled")).select(
+        "subreddit", F.col("sort_by").alias("mode"), F.col("time_period").alias("period"),
+        F.col("listing_limit").alias("limit_n"))
+    bad = config.where(~F.col("mode").isin(*LISTING_MODES)
+                       | ((F.col("mode") == "top") & ~F.col("period").isin(*TOP_PERIOD_HOURS)))
+    if not bad.isEmpty():
+        raise ValueError(f"unknown listing mode or period: {bad.first().asDict()}")
+    # With no enabled community the join below is empty; any positive limit will do.
+    largest = config.agg(F.max("limit_n")).first()[0] or 1
+    created, age = F.col("created_utc"), age_hours("created_utc", at)
+    period_hours = F.coalesce(*[F.when(F.col("period") == p, F.lit(float(h))) for p, h in TOP_PERIOD_HOURS.items()
+                                if h is not None])
+    eligible = (F.when(F.col("mode").isin("hot", "new"), created.isNull() | (created <= at))
+                .when(F.col("mode") == "top", created.isNotNull() & (created <= at)
+                      & ((F.col("period") == "all") | (age <= period_hours)))
+                .otherwise(created.isNotNull() & (created <= at) & (age < F.lit(float(RISING_MAX_AGE_HOURS)))))
+    key = (F.when(F.col("mode") == "hot", rank_key("hot", at))
+           .when(F.col("mode") == "new", rank_key("new", at))
+           .when(F.col("mode") == "top", rank_key("top", at).cast("double"))
+           .otherwise(rank_key("rising", at)))
+    candidates = sightings.join(config, "subreddit").where(eligible).withColumn("_key", key)
+    order = [F.col("_key").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in SIGHTING_TIEBREAK]
+    ranked = top_n_per_group(candidates, ["subreddit"], order, largest)
+    return ranked.where(F.col("rank") <= F.col("limit_n")).select(*LISTING_COLUMNS, "mode")
