@@ -94,3 +94,16 @@ def test_comment_counts_stream(spark, folder, scratch):
                                          F.count_if(F.col("parent_id").isNull()).alias("top_level"))
     last = comments.groupBy("post_id").agg(F.max("fetched_at").alias("last_fetched"))
     assert rows(got) == rows(per_post.join(last, "post_id"))
+
+
+def test_changelog_compaction_keeps_the_newest_value_per_key(spark, scratch):
+    from threadline.streaming.changelog import KeyedChangelog
+    log = KeyedChangelog(spark, f"{scratch}/log", ["k"], compact_every=3)
+    expected = {}
+    for batch_id in range(8):
+        rows = [(f"k{(batch_id + j) % 5}", batch_id * 10 + j) for j in range(3)]
+        for k, v in rows:
+            expected[k] = v
+        log.write_batch(spark.createDataFrame(rows, "k string, v long"), batch_id)
+    assert log._newest_base() == 5
+    assert {r.k: r.v for r in log.current().collect()} == expected
