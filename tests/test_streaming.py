@@ -73,6 +73,7 @@ def test_hourly_counts_stream(spark, folder, scratch):
     source = f"{scratch}/in/post_sightings"
     arrive_first, arrive_second = split_arrivals(spark, sightings, source)
     arrive_first()
+    streams.stream_posts_per_community_hourly(spark, source, f"{scratch}/work", max_files_per_trigger=1)
     arrive_second()
     got = streams.stream_posts_per_community_hourly(spark, source, f"{scratch}/work", max_files_per_trigger=1)
     expected = sightings.groupBy("subreddit", F.window("fetched_at", "1 hour").start.alias("window_start")).agg(
