@@ -52,30 +52,37 @@ def comment_thread_roots(comments: DataFrame) -> DataFrame:
     round and a chain of length d resolves in about log2(d) rounds. A link
     to an absent comment (or a stub) makes the comment an orphan; a comment
     still unresolved once the followed distance exceeds the number of
-    comments sits on or behind a cycle and is an orphan too. State is
-    checkpointed each round to keep the plan short.
+    comments sits on or behind a cycle and is an orphan too. Each round
+    checkpoints only the comments still unresolved before it; resolved ones
+    stay in the part of the round that resolved them.
     """
     nodes = latest_per_key(comments.where(F.col("kind") == "t1"), ["id"], [F.col("fetched_at")]).select(
         "id", "post_id", "parent_id")
-    state = cut_lineage(nodes.select(
+    top = F.col("parent_id").isNull()
+    state = nodes.select(
         "id", "post_id",
-        F.when(F.col("parent_id").isNull(), F.col("id")).alias("root_id"),
-        F.when(F.col("parent_id").isNull(), F.lit(0)).alias("depth"),
+        F.when(top, F.col("id")).alias("root_id"),
+        F.when(top, F.lit(0)).alias("depth"),
         F.col("parent_id").alias("ptr"),
-        F.when(F.col("parent_id").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("hops"),
-        F.lit(False).alias("orphan")))
-    total = state.count()
-    max_rounds = max(1, math.ceil(math.log2(total + 1)) + 1)
+        F.when(top, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("hops"),
+        F.lit(False).alias("orphan"))
     done = F.col("root_id").isNotNull() | F.col("orphan")
-    for _ in range(max_rounds):
-        if state.where(~done).isEmpty():
+    state = cut_lineage(state)
+    resolved = [state.where(done)]
+    active = state.where(~done)
+    total = nodes.count()
+    rounds = max(1, math.ceil(math.log2(total + 1)) + 1)
+    for _ in range(rounds):
+        if active.isEmpty():
             break
-        target = state.select(F.col("id").alias("t_id"), F.col("root_id").alias("t_root"),
-                              F.col("depth").alias("t_depth"), F.col("ptr").alias("t_ptr"),
-                              F.col("hops").alias("t_hops"), F.col("orphan").alias("t_orphan"))
-        active = state.where(~done).join(target, F.col("ptr") == F.col("t_id"), "left")
+        known = resolved[0]
+        for part in resolved[1:]:
+            known = known.unionByName(part)
+        target = known.unionByName(active).select(
+            F.col("id").alias("t_id"), F.col("root_id").alias("t_root"), F.col("depth").alias("t_depth"),
+            F.col("ptr").alias("t_ptr"), F.col("hops").alias("t_hops"), F.col("orphan").alias("t_orphan"))
         found = F.col("t_id").isNotNull()
-        step = active.select(
+        step = active.join(target, F.col("ptr") == F.col("t_id"), "left").select(
             "id", "post_id",
             F.when(found & F.col("t_root").isNotNull(), F.col("t_root")).alias("root_id"),
             F.when(found & F.col("t_root").isNotNull(),
@@ -83,8 +90,13 @@ def comment_thread_roots(comments: DataFrame) -> DataFrame:
             F.when(found & F.col("t_root").isNull() & ~F.col("t_orphan"), F.col("t_ptr")).alias("ptr"),
             (F.col("hops") + F.coalesce(F.col("t_hops"), F.lit(0))).alias("hops"),
             (~found | F.coalesce(F.col("t_orphan"), F.lit(False))).alias("orphan"))
-        state = cut_lineage(state.where(done).unionByName(step))
-    return state.select(
+        step = cut_lineage(step)
+        resolved.append(step.where(done))
+        active = step.where(~done)
+    result = active
+    for part in resolved:
+        result = result.unionByName(part)
+    return result.select(
         "id", "post_id", "root_id", "depth",
         (F.col("orphan") | F.col("root_id").isNull()).alias("orphan"))
 
