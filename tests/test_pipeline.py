@@ -146,3 +146,27 @@ def test_files_left_by_earlier_runs_are_not_read(spark, folder, scratch):
     assert serving_rows(daily.run_daily(spark, sightings, communities, zones, day, adopt_path=served)) == clean
     manifest = spark.read.json(f"{zones.runs(day)}/manifest")
     assert "retired" not in {r.subreddit for r in manifest.collect()}
+
+
+def test_restart_after_a_stop_during_the_upsert(spark, folder, scratch, monkeypatch):
+    sightings, communities = tables.post_sightings(spark, folder), tables.communities(spark, folder)
+    day = jobs.latest_run_date(sightings)
+    served = f"{folder}/served_posts.parquet"
+    clean = serving_rows(daily.run_daily(spark, sightings, communities, daily.Zones(f"{scratch}/clean"), day,
+                                         adopt_path=served))
+    zones = daily.Zones(f"{scratch}/stopped")
+    real_commit = ServingTable._commit
+
+    def stop_before_layer_commit(self, *commits):
+        if any(c.kind == "layer" for c in commits):
+            raise RuntimeError("stopped during the upsert")
+        return real_commit(self, *commits)
+
+    monkeypatch.setattr(ServingTable, "_commit", stop_before_layer_commit)
+    with pytest.raises(RuntimeError, match="stopped during the upsert"):
+        daily.run_daily(spark, sightings, communities, zones, day, adopt_path=served)
+    monkeypatch.setattr(ServingTable, "_commit", real_commit)
+    table = ServingTable(spark, zones.serving)
+    assert table.layer_count() == 0
+    assert serving_rows(table.read()) == serving_rows(spark.read.parquet(served))
+    assert serving_rows(daily.run_daily(spark, sightings, communities, zones, day, adopt_path=served)) == clean
