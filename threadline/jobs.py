@@ -354,7 +354,8 @@ def landed_line_audit(spark: SparkSession, folder: str) -> DataFrame:
 def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Location and record count of each current, non-empty landed file of the latest run date."""
     landed = tables.landed_lines(spark, folder)
-    return audits.landing_manifest(landed, latest_run_date(landed), root=f"{folder.rstrip('/')}/landed")
+    # The table holds paths relative to a landing store it does not name, so locations stay relative.
+    return audits.landing_manifest(landed, latest_run_date(landed), root="")
 
 
 # -- the raw zone -----------------------------------------------------------------
