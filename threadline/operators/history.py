@@ -1,9 +1,10 @@
 """How posts move through the listings over time, and how the serving table lags behind.
 
 Per-post summaries use aggregates with map-side partial results, so a post
-sighted very often is reduced before the shuffle. Windows only run over
-already-aggregated rows (one per post and day), whose group sizes are
-bounded by the number of run dates.
+sighted very often is reduced before the shuffle. Windows either carry a
+rank limit, which Spark applies per task before the shuffle, or run over
+already-aggregated rows (one per post and day), whose groups are bounded by
+the number of run dates.
 """
 
 from __future__ import annotations
