@@ -3,7 +3,7 @@
 import datetime as dt
 
 from threadline import jobs
-from threadline.operators import cleaning, listings
+from threadline.operators import analytics, cleaning, listings
 from threadline.plans import daily
 from threadline.sources import raw_zone, tables
 from tests.compare import data_dir
@@ -16,7 +16,7 @@ def plan_of(df) -> str:
 def test_run_date_filter_is_pushed_to_the_scan(spark):
     sightings = tables.post_sightings(spark, data_dir("sf0.01"))
     plan = plan_of(cleaning.curate_posts(sightings, dt.date(2025, 4, 1)))
-    assert "PushedFilters: [IsNotNull(ds), EqualTo(ds,2025-04-01)" in plan.replace("\n", " ") or "EqualTo(ds" in plan
+    assert "EqualTo(ds,2025-04-01)" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
@@ -50,9 +50,7 @@ def test_raw_lines_are_parsed_once(spark, scratch):
     assert sum(line.count("parseJson") for line in executed) <= 2
 
 
-def test_cleaning_keeps_columns_it_needs_only(spark):
-    sightings = tables.post_sightings(spark, data_dir("sf0.01"))
-    from threadline.operators import analytics
+def test_scans_read_only_the_columns_they_need(spark):
     plan = plan_of(analytics.posts_per_community(tables.served_posts(spark, data_dir("sf0.01"))))
     assert "ReadSchema: struct<subreddit:string>" in plan
 
