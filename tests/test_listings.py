@@ -52,6 +52,11 @@ def test_top_level_comments_skip_replies_and_stubs(spark):
                                ddl)
     got = [(r.rank, r.id) for r in listings.top_level_comments(df, 5).orderBy("rank").collect()]
     assert got == [(1, "c2"), (2, "c1")]
+    by_score = df.withColumn("score", (df.position * 10).cast("long"))
+    got = [(r.rank, r.id) for r in listings.top_level_comments(by_score, 5, "score").orderBy("rank").collect()]
+    assert got == [(1, "c1"), (2, "c2")]
+    with pytest.raises(ValueError):
+        listings.top_level_comments(df, 5, "newest")
 
 
 def test_configured_listings_follow_each_communitys_settings(spark):

@@ -110,11 +110,22 @@ def listing_rising(sightings: DataFrame, as_of: float, n: int = 100) -> DataFram
     return listing(sightings, "rising", as_of, n)
 
 
-def top_level_comments(comments: DataFrame, n: int = 100) -> DataFrame:
-    """The first n top-level comments of each post in source order, without 'load more' stubs."""
+COMMENT_ORDERS = ("position", "score")
+
+
+def top_level_comments(comments: DataFrame, n: int = 100, order_by: str = "position") -> DataFrame:
+    """The first n top-level comments of each post, without 'load more' stubs.
+
+    In source order by default; with `order_by="score"`, best-scoring first
+    (then source order).
+    """
+    if order_by not in COMMENT_ORDERS:
+        raise ValueError(f"unknown comment order {order_by!r}; expected one of {COMMENT_ORDERS}")
     candidates = comments.where(F.col("parent_id").isNull() & (F.col("kind") == "t1"))
     order = [F.col("position").asc_nulls_last(), F.col("fetched_at").desc_nulls_last(),
              F.col("id").asc_nulls_last()]
+    if order_by == "score":
+        order = [F.col("score").desc_nulls_last()] + order
     return (top_n_per_group(candidates, ["post_id"], order, n)
             .select("post_id", "rank", "id", "position", "author", "score", "fetched_at"))
 
