@@ -77,3 +77,13 @@ def test_configured_listings_follow_each_communitys_settings(spark):
     none = spark.createDataFrame([Row(subreddit="n", enabled=False, sort_by="new", time_period="day",
                                       listing_limit=2)])
     assert listings.configured_listings(df, none, AS_OF).count() == 0
+
+
+def test_a_callers_rank_key_replaces_the_modes(spark):
+    from pyspark.sql import functions as F
+    rows = [sighting("a", 5, num_comments=1, created_utc=AS_OF - 60),
+            sighting("b", 1, num_comments=9, created_utc=AS_OF - 60)]
+    df = spark.createDataFrame(rows, SIGHTING_DDL)
+    got = [r.id for r in listings.listing(df, "hot", AS_OF, 10, rank_by=F.col("num_comments")).orderBy("rank")
+           .collect()]
+    assert got == ["b", "a"]

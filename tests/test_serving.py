@@ -125,3 +125,13 @@ def test_rerun_after_compaction_adds_nothing(spark, scratch):
     once = pairs(table.read())
     table.upsert(rows_of(spark, [("p2", 2), (None, 2)]), run_key="day2", max_layers=2)
     assert pairs(table.read()) == once
+
+
+def test_scan_posts_table_reads_either_form(spark, scratch):
+    from threadline.sources.serving import scan_posts_table
+    rows_of(spark, [("a", 1)]).write.parquet(f"{scratch}/plain")
+    assert pairs(scan_posts_table(spark, f"{scratch}/plain")) == [("a", 1)]
+    table = ServingTable(spark, f"{scratch}/versioned")
+    table.ensure(adopt_path=f"{scratch}/plain")
+    table.upsert(rows_of(spark, [("a", 2)]), run_key="day1")
+    assert pairs(scan_posts_table(spark, f"{scratch}/versioned")) == [("a", 2)]

@@ -77,21 +77,28 @@ def top_n_per_group(df: DataFrame, groups: list[str], order: list[Column], n: in
 
 
 def ranked_listing(sightings: DataFrame, mode: str, as_of: float | Column, n: int = 100,
-                   time_period: str = "day", groups: list[str] | None = None) -> DataFrame:
-    """All columns of the first n sightings per community (and any extra groups) in listing order."""
+                   time_period: str = "day", groups: list[str] | None = None,
+                   rank_by: Column | None = None) -> DataFrame:
+    """All columns of the first n sightings per community (and any extra groups) in listing order.
+
+    `rank_by` replaces the mode's ranking key (highest first); the mode still
+    decides which sightings are eligible.
+    """
     at = _as_of_column(as_of)
     candidates = listing_candidates(sightings, mode, at, time_period)
-    order = [rank_key(mode, at).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in SIGHTING_TIEBREAK]
+    key = rank_by if rank_by is not None else rank_key(mode, at)
+    order = [key.desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in SIGHTING_TIEBREAK]
     return top_n_per_group(candidates, (groups or []) + ["subreddit"], order, n)
 
 
 def listing(sightings: DataFrame, mode: str = "hot", as_of: float | Column = 0.0, n: int = 100,
-            time_period: str = "day") -> DataFrame:
+            time_period: str = "day", rank_by: Column | None = None) -> DataFrame:
     """The first n sightings per exact community for a listing mode, as of a time (epoch seconds).
 
-    Sightings are not deduplicated: a post seen twice can rank twice.
+    Sightings are not deduplicated: a post seen twice can rank twice. A
+    caller's own ranking key can replace the mode's with `rank_by`.
     """
-    return ranked_listing(sightings, mode, as_of, n, time_period).select(*LISTING_COLUMNS)
+    return ranked_listing(sightings, mode, as_of, n, time_period, rank_by=rank_by).select(*LISTING_COLUMNS)
 
 
 def listing_hot(sightings: DataFrame, as_of: float, n: int = 100) -> DataFrame:
