@@ -124,3 +124,14 @@ def test_notebook_answers_tolerate_constant_columns(spark):
     served = spark.createDataFrame([tuple(row), tuple(row)], SERVING_SCHEMA)
     answers = {r.question: r.value for r in analytics.notebook_answers(served).collect()}
     assert answers["post_volume"] == 2.0 and answers["score_comments_correlation"] is None
+
+
+def test_word_questions_without_words_are_empty(spark):
+    from threadline.operators import analytics
+    from threadline.schemas import SERVING_SCHEMA
+    row = [None] * len(SERVING_SCHEMA.fields)
+    row[0], row[1], row[7] = "a", "a1 b2 ©", "c"
+    served = spark.createDataFrame([tuple(row)], SERVING_SCHEMA)
+    assert analytics.top_title_words(served).count() == 0
+    assert analytics.title_word_counts(served).count() == 0
+    assert analytics.top_title_words_per_community(served).count() == 0
