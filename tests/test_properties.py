@@ -181,3 +181,15 @@ def test_raw_line_parsing_matches_python_json(spark, records):
     got = spark.createDataFrame([(x,) for x in lines], "line string").select(parse_raw_line("line").alias("r"))
     for line, row in zip(lines, got.collect()):
         assert row.r.asDict() == expected_fields(line), line
+
+
+def test_extraction_totals_add_up_per_run_date(spark):
+    from threadline.operators import audits
+    folder = data_dir("sf0.01")
+    stats = audits.extraction_stats(tables.fetch_log(spark, folder), tables.post_sightings(spark, folder))
+    per_day = {}
+    for r in stats.collect():
+        n, items, pages = per_day.get(r.ds, (0, 0, 0))
+        per_day[r.ds] = (n + 1, items + r.items, pages + r.items // 100)
+    got = {r.ds: (r.requests, r.items, r.pages) for r in audits.extraction_totals(stats).collect()}
+    assert got == per_day

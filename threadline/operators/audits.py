@@ -30,6 +30,12 @@ def extraction_stats(fetch_log: DataFrame, sightings: DataFrame, page_size: int
                     F.floor(items / F.lit(page_size)).cast("long").alias("pages")))
 
 
+def extraction_totals(stats: DataFrame) -> DataFrame:
+    """Run totals of the pagination counters: per run date, requests, items and full pages."""
+    return stats.groupBy("ds").agg(F.count(F.lit(1)).alias("requests"), F.sum("items").alias("items"),
+                                   F.sum("pages").alias("pages"))
+
+
 def late_fetch_report(fetch_log: DataFrame, sightings: DataFrame) -> DataFrame:
     """Listing requests that ran on a later UTC calendar day than their run date."""
     request_day = utc_date("requested_at")
