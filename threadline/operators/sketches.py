@@ -12,13 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import TYPE_CHECKING
 
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from threadline.operators.analytics import title_words
 from threadline.session import cut_lineage
 
+if TYPE_CHECKING:
+    import pandas as pd
+
 # Relative standard deviations giving the stated bounds (5% and 2%) with a margin of about
 # 5 sigma: 2^14 and 2^16 registers per group, a fixed size whatever the data volume.
 AUTHORS_RSD = 0.01
@@ -65,6 +68,9 @@ def _merge_counters(counters: pd.Series, k: int) -> pd.Series:
 
 
 def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    # pandas runs inside the tasks only; the rest of the library does not need it.
+    import pandas as pd
+
     counters = pd.Series(dtype="int64")
     tokens = 0
     for batch in batches:
