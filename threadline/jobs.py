@@ -326,6 +326,12 @@ def extraction_stats(spark: SparkSession, folder: str) -> DataFrame:
     return audits.extraction_stats(tables.fetch_log(spark, folder), tables.post_sightings(spark, folder))
 
 
+def extraction_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run date: listing requests, items fetched and full pages, the run totals of the counters."""
+    return audits.extraction_totals(
+        audits.extraction_stats(tables.fetch_log(spark, folder), tables.post_sightings(spark, folder)))
+
+
 def late_fetch_report(spark: SparkSession, folder: str) -> DataFrame:
     """Listing requests that ran on a later day than their run date, with their sightings."""
     return audits.late_fetch_report(tables.fetch_log(spark, folder), tables.post_sightings(spark, folder))
