@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import new_workspace
 from ..sources.tables import read_table
-from . import pieces, token_files
+from . import pieces, simhash, token_files
 
 
 def tokenizer_path(name: str) -> str:
@@ -35,3 +35,10 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     coded = pieces.encoded(docs, tokenizer_path("piece_bpe_32k.model"), decode=True)
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document: four-word shingles, at most four differing bits."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, radius=4)
+    return found.select("doc_id", simhash.as_hex(F.col("fingerprint")).alias("fingerprint"),
+                        "component_id")
