@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import new_workspace
 from ..sources.tables import read_table
-from . import pieces, simhash, token_files
+from . import pieces, simhash, token_files, toxicity
 
 
 def tokenizer_path(name: str) -> str:
@@ -42,3 +42,23 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, radius=4)
     return found.select("doc_id", simhash.as_hex(F.col("fingerprint")).alias("fingerprint"),
                         "component_id")
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> dict:
+    """Learns from 20,000 labelled documents at most, none of them among the held-out fifth."""
+    return toxicity.fit(toxicity.labelled_sample(docs, labels.where(~held_out(5, 0)), 20_000))
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document belongs to the part that no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, by a model that has not seen the held-out ones."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity_model(docs, read_table(spark, folder, "labels"))
+    found = toxicity.scored(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", F.coalesce(held_out(5, 0), F.lit(False)).alias("held_out"),
+                        F.col("toxicity").alias("score"),
+                        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
