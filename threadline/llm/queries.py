@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import new_workspace
 from ..sources.tables import read_table
-from . import pieces, simhash, token_files, toxicity
+from . import personal_data, pieces, simhash, token_files, toxicity
 
 
 def tokenizer_path(name: str) -> str:
@@ -62,3 +62,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.coalesce(held_out(5, 0), F.lit(False)).alias("held_out"),
                         F.col("toxicity").alias("score"),
                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the open finds, and all spans."""
+    found = personal_data.found(read_table(spark, folder, "documents"))
+    plain = F.filter("spans", lambda s: ~s.disguised)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS),
+                        F.sha2(listed(plain), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
