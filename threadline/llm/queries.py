@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import new_workspace
 from ..sources.tables import read_table
-from . import personal_data, pieces, simhash, token_files, toxicity
+from . import mixing, personal_data, pieces, simhash, token_files, toxicity
 
 
 def tokenizer_path(name: str) -> str:
@@ -78,3 +78,22 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *map(count, personal_data.KINDS),
                         F.sha2(listed(plain), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def with_mixing_probability(docs: DataFrame) -> DataFrame:
+    """Documents with the probability that balances source, language and topic.
+
+    The documents name no topic, so the form of a text stands in for it.
+    """
+    text = F.col("text")
+    return mixing.with_probability(docs, {
+        "source": F.col("source"), "lang": F.col("lang"), "topic": mixing.text_form(text)},
+        mixing.token_count(text))
+
+
+def mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its token count, its probability in the mixture and whether it is drawn."""
+    docs = with_mixing_probability(read_table(spark, folder, "documents"))
+    return docs.select("doc_id", "source", "lang", mixing.text_form(F.col("text")).alias("topic"),
+                       mixing.token_count(F.col("text")).alias("n_tokens"), "probability",
+                       mixing.drawn(F.col("probability"), "doc_id", "text").alias("drawn"))
