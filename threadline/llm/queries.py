@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import new_workspace
 from ..sources.tables import read_table
-from . import mixing, personal_data, pieces, simhash, token_files, toxicity
+from . import language, mixing, personal_data, pieces, simhash, token_files, toxicity
 
 
 def tokenizer_path(name: str) -> str:
@@ -97,3 +97,13 @@ def mixture(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", "source", "lang", mixing.text_form(F.col("text")).alias("topic"),
                        mixing.token_count(F.col("text")).alias("n_tokens"), "probability",
                        mixing.drawn(F.col("probability"), "doc_id", "text").alias("drawn"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from 20,000 others at most."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    chosen = docs.where(~held_out(4, 2)).where("lang is not null and text is not null").select(
+        "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(20_000).distinct()
+    model = language.fit(docs.join(F.broadcast(chosen), "doc_id"))
+    return language.identified(docs, model).select(
+        "doc_id", F.coalesce(held_out(4, 2), F.lit(False)).alias("held_out"), "lang_pred", "score")
