@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import new_workspace
 from ..sources.tables import read_table
-from . import language, mixing, personal_data, pieces, simhash, token_files, toxicity
+from . import language, mixing, personal_data, pieces, simhash, token_files, toxicity, warc
 
 
 def tokenizer_path(name: str) -> str:
@@ -107,3 +107,11 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit(docs.join(F.broadcast(chosen), "doc_id"))
     return language.identified(docs, model).select(
         "doc_id", F.coalesce(held_out(4, 2), F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to WARC files and lists the records found when reading them back."""
+    work = f"{new_workspace(spark, 'warc')}/files"
+    warc.write(read_table(spark, folder, "pages"), work)
+    return warc.read(spark, work, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
