@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import new_workspace
 from ..sources.tables import read_table
-from . import language, mixing, personal_data, pieces, simhash, token_files, toxicity, warc
+from . import embedding_groups, language, mixing, personal_data, pieces, simhash, token_files, top_vectors, toxicity, warc
 
 
 def tokenizer_path(name: str) -> str:
@@ -115,3 +115,13 @@ def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     warc.write(read_table(spark, folder, "pages"), work)
     return warc.read(spark, work, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups among all embeddings with a cosine of 0.9 or more."""
+    return embedding_groups.near_groups(read_table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches among all embeddings for every fiftieth one."""
+    return top_vectors.top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
