@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from .ragged import binary_column, encode_pieces, offsets, text_slices
@@ -54,32 +55,63 @@ def unpack(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
     return ranks
 
 
+class WordTokenizer:
+    """Token ids of pieces of text without spaces.
+
+    Latin words, with or without a final comma or full stop, go straight to
+    the tokenizer's model, which is several times faster; the rest takes the full way.
+    """
+
+    def __init__(self, file: str):
+        from tokenizers import Tokenizer
+
+        self.full = Tokenizer.from_file(file)
+        self.full.encode_special_tokens = True
+        latin = [chr(c) for c in range(0x250) if chr(c).isalpha() and len(chr(c).lower()) == 1]
+        # What the model sees of each letter: its lower-case form, spelled in bytes.
+        self.spelled = {ord(c): self.full.pre_tokenizer.pre_tokenize_str(c.lower())[0][0] for c in latin}
+        self.known = frozenset(latin)
+        self.tails = {c: self.rest([c])[0] if c else b"" for c in ("", ".", ",")}
+
+    def rest(self, pieces: list[str]) -> list[bytes]:
+        found = self.full.encode_batch_fast(pieces, add_special_tokens=False) if pieces else []
+        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+
+    def ids(self, pieces: list[str]) -> list[bytes]:
+        out, others, words, model = [b""] * len(pieces), [], {}, self.full.model
+        for i, piece in enumerate(pieces):
+            tail = piece[-1:] if piece[-1:] in (".", ",") else ""
+            word = piece[:-1] if tail else piece
+            if word and self.known.issuperset(word):
+                word = word.translate(self.spelled)
+                if word not in words:
+                    words[word] = b"".join([t.id.to_bytes(4, "little") for t in model.tokenize(word)])
+                out[i] = words[word] + self.tails[tail]
+            else:
+                others.append(i)
+        for i, ids in zip(others, self.rest([pieces[i] for i in others])):
+            out[i] = ids
+        return out
+
+
 def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, id_column: str = "doc_id",
               text_column: str = "text") -> DataFrame:
     """(doc_id, n_tokens, ids) of every text: ids as little-endian uint32 with the end id.
 
-    The tokenizer must drop white space and never join pieces across it; each
-    distinct piece between spaces is then encoded once. Null texts count as empty.
+    The tokenizer must ignore case, drop white space and split words from
+    punctuation, as lower-case word tokenizers do; each distinct piece between
+    spaces is then encoded once. Null texts count as empty.
     """
     # A broadcast value lives as long as the Python worker, so the cache serves all its tasks.
     state = docs.sparkSession.sparkContext.broadcast({"cache": {}})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        held = state.value
+        held, end = state.value, np.array([end_id], dtype="<u4")
         if "tokenizer" not in held:
-            held["tokenizer"] = Tokenizer.from_file(tokenizer_file)
-            held["tokenizer"].encode_special_tokens = True
-        tokenizer, end = held["tokenizer"], np.array([end_id], dtype="<u4")
-
-        def ids_of(pieces: list[str]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False) if pieces else []
-            return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
-
+            held["tokenizer"] = WordTokenizer(tokenizer_file)
         for batch in text_slices(batches, "text"):
-            texts = batch.column("text").fill_null("")
-            ids, lengths = encode_pieces(texts, ids_of, held["cache"])
+            texts = pc.replace_substring(batch.column("text").fill_null(""), "\n", " ")
+            ids, lengths = encode_pieces(texts, held["tokenizer"].ids, held["cache"])
             closed = np.insert(ids, np.cumsum(lengths), end)
             yield pa.record_batch([batch.column("doc_id"), pa.array(lengths + 1),
                                    binary_column(closed, offsets(lengths + 1))],
