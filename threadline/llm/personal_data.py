@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from .ragged import text_slices
+from .ragged import replaced, text_slices
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -202,8 +202,7 @@ def redacted(docs: DataFrame, text_column: str = "text") -> DataFrame:
             spans = all_spans(texts)
             hit = pa.array([bool(s) for s in spans], pa.bool_())
             changed = [masked(t, s) for t, s in zip(texts.filter(hit).to_pylist(), filter(None, spans))]
-            if changed:
-                texts = pc.replace_with_mask(texts, hit, pa.array(changed, texts.type))
-            yield batch.set_column(batch.schema.get_field_index(text_column), text_column, texts)
+            yield batch.set_column(batch.schema.get_field_index(text_column), text_column,
+                                   replaced(texts, hit, changed))
 
     return docs.mapInArrow(run, docs.schema)

@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from .ragged import binary_column, encode_pieces, offsets, text_slices
+from .ragged import binary_column, encode_pieces, offsets, replaced, text_slices
 
 SPACE = "▁"
 
@@ -120,10 +120,8 @@ def one_space_per_word(texts: pa.Array) -> pa.Array:
     A visible space in a text means the same as a plain one.
     """
     runs = pc.match_substring_regex(texts, f"  |^ |{SPACE}")
-    if not pc.any(runs).as_py():
-        return texts
     changed = [re.sub("(?<= ) |^ ", SPACE, t.replace(SPACE, " ")) for t in texts.filter(runs).to_pylist()]
-    return pc.replace_with_mask(texts, runs, pa.array(changed, texts.type))
+    return replaced(texts, runs, changed)
 
 
 def encoded(docs: DataFrame, model_file: str, decode: bool = False, id_column: str = "doc_id",
@@ -147,7 +145,8 @@ def encoded(docs: DataFrame, model_file: str, decode: bool = False, id_column: s
 
         for batch in text_slices(batches, "text"):
             texts = batch.column("text")
-            texts = pc.if_else(pc.equal(texts, ""), None, texts)
+            empty = pc.equal(texts, "")
+            texts = replaced(texts, empty, [None] * (pc.sum(empty).as_py() or 0))
             ids, lengths = encode_pieces(one_space_per_word(texts), ids_of, vocabulary["cache"])
             ends = np.cumsum(lengths)
             both = np.insert(ids, np.stack([ends - lengths, ends], 1).ravel(),

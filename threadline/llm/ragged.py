@@ -26,6 +26,15 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
             start = end
 
 
+def replaced(texts: pa.Array, where: pa.Array, new: list[str | None]) -> pa.Array:
+    """The texts with `new` in the places where `where` is true, in order."""
+    if not new:
+        return texts
+    index = np.arange(len(texts))
+    index[where.fill_null(False).to_numpy(zero_copy_only=False)] = len(texts) + np.arange(len(new))
+    return pa.concat_arrays([texts, pa.array(new, texts.type)]).take(pa.array(index))
+
+
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Start of each list in the flat array, and the total at the end."""
     out = np.zeros(len(lengths) + 1, dtype=np.int64)

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from .ragged import distinct_pieces, text_slices
+from .ragged import distinct_pieces, replaced, text_slices
 
 # Letters that digits and signs stand for in leetspeak.
 LEET = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -122,10 +122,8 @@ def language_model(threes: dict[str, int]) -> dict:
 
 def texts_with_runs_joined(texts: pa.Array, model: dict) -> pa.Array:
     found = pc.match_substring_regex(texts, SPACED)
-    if not pc.any(found).as_py():
-        return texts
     joined = [join_spaced(t, model) for t in texts.filter(found).to_pylist()]
-    return pc.replace_with_mask(texts, found, pa.array(joined, texts.type))
+    return replaced(texts, found, joined)
 
 
 def evidence(texts: pa.Array, model: dict, cache: dict) -> np.ndarray:
