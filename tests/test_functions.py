@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from threadline.functions.json_lines import with_line_kinds, with_raw_fields
 from threadline.functions import (
     author_or_deleted,
     created_timestamp,
@@ -84,3 +85,15 @@ def test_parse_raw_line_is_strict_about_json_kinds(spark):
             rows[0].is_video, rows[0].upvote_ratio) == ("a", None, None, 3, 17.0, None, None)
     assert (rows[1].id, rows[1].score, rows[1].created_utc, rows[1].title) == ("b", None, 1.5, "café")
     assert all(v is None for v in rows[2]) and all(v is None for v in rows[3])
+
+
+def test_only_top_level_fields_of_a_single_object_count(spark):
+    good = '{"id":"a","score":5,"created_utc":1.0'
+    lines = [good + ',"media":{"a":1,"score":"x"}}', good + "}" + good + "}", good + "} xyz", good + "}, 0] xyz",
+             good + ',"score":6}', good + "}  ", "[1]", "", None]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "n int, line string")
+    found = with_line_kinds(with_raw_fields(df, "line"), "line").orderBy("n").collect()
+    assert [(r.raw.id, r.raw.score) for r in found] == [
+        ("a", 5) if i in (0, 5) else (None, None) for i in range(len(lines))]
+    assert [r.malformed for r in found[:8]] == [False, True, True, True, True, False, True, False]
+    assert not found[0].wrong_type and found[0].extra_keys

@@ -55,6 +55,14 @@ def test_repeating_a_run_key_replaces_that_version(spark, scratch):
     assert pairs(table.read()) == once
 
 
+def test_repeating_an_older_load_adds_no_row_without_an_id(spark, scratch):
+    table = ServingTable(spark, f"{scratch}/serving")
+    table.ensure()
+    for day in (1, 2, 1):
+        table.upsert(rows_of(spark, [(f"p{day}", day), (None, day)]), run_key=f"day{day}")
+    assert pairs(table.read()) == [("p1", 1), ("p2", 2), (None, 1), (None, 2)]
+
+
 def test_failed_load_leaves_the_published_table_unchanged(spark, scratch):
     table = ServingTable(spark, f"{scratch}/serving")
     table.ensure()

@@ -1,9 +1,9 @@
 """JSON Lines parsing and writing for raw posts.
 
-A raw line is parsed once into a VARIANT. Its JSON type signature
-(`schema_of_variant`) tells each field's JSON kind, so a value of the wrong
-kind reads as null instead of being coerced (a number is never read as text,
-nor a quoted number as a number).
+A raw line is parsed once into a VARIANT. The type of each top-level field
+(`schema_of_variant`) tells its JSON kind, so a value of the wrong kind reads
+as null instead of being coerced (a number is never read as text, nor a quoted
+number as a number).
 """
 
 from __future__ import annotations
@@ -27,19 +27,35 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def json_type_of(signature: Column, key: str) -> Column:
-    """Variant type name of a top-level key in an object signature; '' when absent."""
-    pattern = r"(?:^OBJECT<|, )`?" + key + r"`?: ([A-Z]+)"
-    return F.regexp_extract(signature, pattern, 1)
+def one_value(line: Column) -> Column:
+    """The VARIANT of a line that holds exactly one JSON value, else null.
+
+    The parser ignores what follows a value, so the line becomes the first
+    element of an array that a hash of the line closes: text after the value
+    breaks the array or moves the hash. An object with a repeated key is malformed.
+    """
+    mark = F.xxhash64(line)
+    closed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(closed, "$[1]", "bigint") == mark
+    return F.when(whole, F.try_variant_get(closed, "$[0]", "variant"))
+
+
+def is_object(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT<"), F.lit(False))
+
+
+def json_type_of(value: Column, key: str) -> Column:
+    """Variant type name of a top-level field; '' when absent."""
+    kind = F.schema_of_variant(F.try_variant_get(value, f"$.{key}", "variant"))
+    return F.coalesce(F.regexp_extract(kind, "^[A-Z]+", 0), F.lit(""))
 
 
-def _raw_fields(value: Column, signature: Column) -> Column:
-    is_object = F.coalesce(signature.startswith("OBJECT<"), F.lit(False))
+def _raw_fields(value: Column) -> Column:
     fields = []
     for name in RAW_POST_COLUMNS:
-        kind_ok = json_type_of(signature, name).isin(_KIND_TYPES[RAW_FIELD_KINDS[name]])
+        kind_ok = json_type_of(value, name).isin(_KIND_TYPES[RAW_FIELD_KINDS[name]])
         extracted = F.try_variant_get(value, f"$.{name}", _SPARK_TYPES[name])
-        fields.append(F.when(is_object & kind_ok, extracted).alias(name))
+        fields.append(F.when(is_object(value) & kind_ok, extracted).alias(name))
     return F.struct(*fields)
 
 
@@ -51,21 +67,17 @@ def parse_raw_line(line: Column | str) -> Column:
     field; extra keys are ignored. For whole tables prefer `with_raw_fields`,
     which parses each line once.
     """
-    value = F.try_parse_json(_col(line))
-    return _raw_fields(value, F.schema_of_variant(value))
+    return _raw_fields(one_value(_col(line)))
 
 
 def with_raw_fields(df: DataFrame, line: str, name: str = "raw") -> DataFrame:
     """Adds the parsed 14 raw fields of column `line` as struct column `name`.
 
-    The line is parsed into a VARIANT once, and its type signature taken
-    once, in projections of their own; Catalyst does not merge them into the
-    field extraction, so no line is parsed more than once.
+    The line is parsed into a VARIANT once, in a projection of its own, which
+    Catalyst does not merge into the field extraction.
     """
-    parsed = df.withColumn("_variant", F.try_parse_json(F.col(line)))
-    typed = parsed.withColumn("_signature", F.schema_of_variant("_variant"))
-    return typed.withColumn(name, _raw_fields(F.col("_variant"), F.col("_signature"))).drop(
-        "_variant", "_signature")
+    parsed = df.withColumn("_variant", one_value(F.col(line)))
+    return parsed.withColumn(name, _raw_fields(F.col("_variant"))).drop("_variant")
 
 
 def with_line_kinds(df: DataFrame, line: str) -> DataFrame:
@@ -77,26 +89,24 @@ def with_line_kinds(df: DataFrame, line: str) -> DataFrame:
     """
     text = F.col(line)
     parsed = df.withColumns({
-        "_variant": F.try_parse_json(text),
+        "_variant": one_value(text),
         "_keys": F.coalesce(F.json_object_keys(text), F.array().cast("array<string>")),
     })
-    typed = parsed.withColumn("_signature", F.schema_of_variant("_variant"))
-    signature = F.col("_signature")
+    value = F.col("_variant")
     blank = text.rlike(r"^\s*$")
-    is_object = F.coalesce(signature.startswith("OBJECT<"), F.lit(False))
     expected = F.array(*[F.lit(c) for c in RAW_POST_COLUMNS])
     wrong = F.lit(False)
     for name in RAW_POST_COLUMNS:
-        t = json_type_of(signature, name)
+        t = json_type_of(value, name)
         wrong = wrong | ((t != "") & (t != "VOID") & ~t.isin(_KIND_TYPES[RAW_FIELD_KINDS[name]]))
-    good_object = ~blank & is_object
-    return typed.withColumns({
+    good_object = ~blank & is_object(value)
+    return parsed.withColumns({
         "blank": blank,
-        "malformed": ~blank & ~is_object,
+        "malformed": ~blank & ~is_object(value),
         "missing_keys": good_object & (F.size(F.array_except(expected, F.col("_keys"))) > 0),
         "extra_keys": good_object & (F.size(F.array_except(F.col("_keys"), expected)) > 0),
         "wrong_type": good_object & wrong,
-    }).drop("_variant", "_keys", "_signature")
+    }).drop("_variant", "_keys")
 
 
 LINE_KINDS = ["blank", "malformed", "missing_keys", "extra_keys", "wrong_type"]

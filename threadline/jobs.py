@@ -428,11 +428,13 @@ def recurate_landed_history(spark: SparkSession, folder: str) -> DataFrame:
     zones = daily.Zones(new_workspace(spark, "recurate"))
     raw = _landed_raw_rows(landed, None)
     curated = cleaning.curate(raw, ["ds", "id"], [F.col("extracted_at"), F.col("line_id")], F.col("ds"))
-    daily.write_curated_days(curated, zones)
+    # Every landed date is replaced, also one that has no valid row left.
+    days = [r.ds for r in raw.where("ds is not null").select("ds").distinct().collect()]
+    daily.write_curated_days(curated, zones, days)
     counts = raw.groupBy("ds").agg(F.count(F.lit(1)).alias("raw_count")).join(
         spark.read.schema(daily.CURATED_ZONE_SCHEMA).parquet(zones.curated)
         .groupBy("processed_date").agg(F.count(F.lit(1)).alias("curated_count"))
-        .withColumnRenamed("processed_date", "ds"), "ds", "left")
+        .withColumnRenamed("processed_date", "ds"), "ds", "left").fillna(0, "curated_count")
     counts.coalesce(1).write.mode("overwrite").json(f"{zones.root}/runs/recurate_stats")
     stored = spark.read.schema(daily.CURATED_ZONE_SCHEMA).parquet(zones.curated)
     return stored.select(F.col("processed_date").alias("ds"), *daily.CURATED_COLUMNS)

@@ -10,10 +10,12 @@ estimate undercounts by at most T / (k + 1) for T tokens in total.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import partial
 from typing import TYPE_CHECKING
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 
 from threadline.operators.analytics import title_words
@@ -22,6 +24,9 @@ from threadline.session import cut_lineage
 if TYPE_CHECKING:
     import pandas as pd
 
+# The word sketch runs on executors; its code travels with the job, so workers need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Relative standard deviations giving the stated bounds (5% and 2%) with a margin of about
 # 5 sigma: 2^14 and 2^16 registers per group, a fixed size whatever the data volume.
 AUTHORS_RSD = 0.01
@@ -76,7 +81,10 @@ def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFra
     for batch in batches:
         tokens += len(batch)
         counts = batch["word"].value_counts()
-        counters = _merge_counters(counters.add(counts, fill_value=0).astype("int64"), k)
+        counters = counters.add(counts, fill_value=0).astype("int64")
+        if len(counters) > 8 * k:  # reducing rarely keeps the error bound and saves most of the work
+            counters = _merge_counters(counters, k)
+    counters = _merge_counters(counters, k)
     # The null word carries this partition's token count.
     yield pd.DataFrame({"word": [None] + list(counters.index),
                         "n": [tokens] + [int(v) for v in counters.to_numpy()]})

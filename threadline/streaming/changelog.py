@@ -16,8 +16,6 @@ A base is derived data: rewriting it after a replay gives the same rows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -42,9 +40,6 @@ class KeyedChangelog:
             self.compact(batch_id)
 
     def _newest_base(self) -> int | None:
-        local = self._base_root[len("file:"):] if self._base_root.startswith("file:") else self._base_root
-        if local.startswith("/") and not os.path.exists(local):
-            return None
         try:
             row = self.spark.read.parquet(self._base_root).agg(F.max("upto")).first()
         except AnalysisException as err:
