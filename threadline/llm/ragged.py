@@ -69,7 +69,7 @@ def distinct_pieces(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]
 
 
 def encode_pieces(texts: pa.Array, encode, cache: dict, dtype=np.uint32,
-                  limit: int = 600_000) -> tuple[np.ndarray, np.ndarray]:
+                  limit: int = 500_000) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of every text, encoding each distinct space-free piece once.
 
     `encode` maps a list of pieces to their ids as bytes of `dtype`; `cache`

@@ -71,6 +71,7 @@ class WordTokenizer:
         # What the model sees of each letter: its lower-case form, spelled in bytes.
         self.spelled = {ord(c): self.full.pre_tokenizer.pre_tokenize_str(c.lower())[0][0] for c in latin}
         self.known = frozenset(latin)
+        self.stored = "<u2" if self.full.get_vocab_size() <= 1 << 16 else "<u4"
         self.tails = {c: self.rest([c])[0] if c else b"" for c in ("", ".", ",")}
 
     def rest(self, pieces: list[str]) -> list[bytes]:
@@ -96,7 +97,9 @@ class WordTokenizer:
 
 def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, id_column: str = "doc_id",
               text_column: str = "text") -> DataFrame:
-    """(doc_id, n_tokens, ids) of every text: ids as little-endian uint32 with the end id.
+    """(doc_id, n_tokens, ids) of every text: little-endian ids, closed by the end id.
+
+    An id takes two bytes, or four if the vocabulary needs them.
 
     The tokenizer must ignore case, drop white space and split words from
     punctuation, as lower-case word tokenizers do; each distinct piece between
@@ -112,7 +115,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, id_column: str
         for batch in text_slices(batches, "text"):
             texts = pc.replace_substring(batch.column("text").fill_null(""), "\n", " ")
             ids, lengths = encode_pieces(texts, held["tokenizer"].ids, held["cache"])
-            closed = np.insert(ids, np.cumsum(lengths), end)
+            closed = np.insert(ids, np.cumsum(lengths), end).astype(held["tokenizer"].stored)
             yield pa.record_batch([batch.column("doc_id"), pa.array(lengths + 1),
                                    binary_column(closed, offsets(lengths + 1))],
                                   names=["doc_id", "n_tokens", "ids"])
@@ -122,20 +125,27 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, id_column: str
     return rows.mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
 
 
+def flat_ids(batch: pa.RecordBatch) -> np.ndarray:
+    """All ids of a batch of (n_tokens, ids) rows, whatever their width."""
+    joined = b"".join(batch.column("ids").to_pylist())
+    width = len(joined) // max(1, pc.sum(batch.column("n_tokens")).as_py() or 0)
+    return np.frombuffer(joined, f"<u{width or 4}")
+
+
 def by_frequency(tokens: DataFrame) -> np.ndarray:
     """All ids that occur, the most frequent first; as long as the vocabulary at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            part = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype="<u4"))
+            part = np.bincount(flat_ids(batch))
             if len(part) > len(total):
                 part, total = total, part
             total[:len(part)] += part
         found = np.flatnonzero(total)
         yield pa.record_batch([pa.array(found), pa.array(total[found])], names=["id", "n"])
 
-    counts = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(
+    counts = tokens.select("n_tokens", "ids").mapInArrow(count, "id long, n long").groupBy("id").agg(
         F.sum("n").alias("n"))
     return np.array([r.id for r in counts.orderBy(F.desc("n"), "id").collect()], dtype=np.uint32)
 
@@ -161,7 +171,7 @@ def write(tokens: DataFrame, folder: str, ids_per_file: int = 16_000_000) -> Dat
         name, documents, total = f"ids-{shard:06d}.bin", 0, 0
         with committed(f"{folder}/{name}") as out:
             for batch in (b for part in ([first], batches) for b in part):
-                ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), dtype="<u4")
+                ids = flat_ids(batch)
                 control, data = pack(rank[ids])
                 out.write(np.array([batch.num_rows, len(ids), len(control), len(data)], "<i8").tobytes())
                 out.write(batch.column("doc_id").fill_null(NO_ID).to_numpy().astype("<i8").tobytes())
