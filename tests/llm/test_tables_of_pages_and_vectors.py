@@ -55,6 +55,21 @@ def test_near_groups_equal_brute_force_also_in_split_cells(spark):
     assert embedding_groups.near_groups(table.limit(0)).count() == 0
 
 
+def test_links_near_the_threshold_are_found(spark):
+    draw = np.random.default_rng(3)
+    a, b = draw.standard_normal((2, 1500, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    cosine = np.linspace(0.9001, 0.95, len(a))[:, None]
+    pairs = np.stack([a, cosine * a + np.sqrt(1 - cosine ** 2) * b], axis=1).reshape(-1, 64)
+    for kind in ("float", "double"):
+        table = spark.createDataFrame(list(enumerate(pairs.tolist())), f"vec_id long, embedding array<{kind}>")
+        found = embedding_groups.near_groups(table).toPandas()
+        assert (found.n_links <= 1).all() and found.n_links.mean() >= 0.9
+        assert (found.component_id == found.vec_id - found.vec_id % 2 * found.n_links).all()
+
+
 def test_top_k_equals_brute_force_with_ties(spark):
     rows, table = vectors(spark)
     levels = np.floor(256 * np.array([v for _, v in rows])).astype(int)

@@ -4,7 +4,9 @@ Each table projects the vectors to eight random directions and rounds them to
 the nearest point of E8, the densest lattice in eight dimensions. A vector
 stands in its own cell and also looks into the nearest cell of the lattice's
 other half, so pairs that a cell border divides still meet. Pairs that share a
-cell are compared by cosine in double precision.
+cell are compared by cosine in double precision. The default lattice is so
+coarse that of the pairs with a cosine between 0.90 and 0.95 over nine in ten
+meet in some table, and of closer pairs nearly all.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from pyspark.sql import DataFrame, functions as F
 from ..session import cut_lineage
 from .components import connected_components
 
+#: Lists of crowded cells up to this many rows are sent to every task; larger ones are joined by shuffling.
+BROADCAST_CELLS = 100_000
+
 ODD = np.array([pow(1000003, i + 1, 1 << 61) for i in range(8)], dtype=np.int64)
 
 
@@ -52,8 +57,12 @@ def cells(unit: np.ndarray, tables: int, scale: float, seed: int = 11) -> np.nda
 
 def vectors(column: pa.Array) -> np.ndarray:
     """Unit vectors in double precision from a column of equally long lists."""
-    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    found = flat.reshape(len(column), -1)
+    return unit_rows(column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1))
+
+
+def unit_rows(found: np.ndarray) -> np.ndarray:
+    """The rows scaled to length one, in double precision."""
+    found = found.astype(np.float64)
     found = found / np.abs(found).max(axis=1, keepdims=True)  # keeps squares of extreme values finite
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
@@ -90,7 +99,7 @@ def links_in_cell(rows: dict[str, np.ndarray], threshold: float) -> tuple[np.nda
     return ids[linked], counts[linked], ids[group[linked]]
 
 
-def near_groups(table: DataFrame, threshold: float = 0.9, tables: int = 8, scale: float = 1.6,
+def near_groups(table: DataFrame, threshold: float = 0.9, tables: int = 8, scale: float = 0.7,
                 cell_rows: int = 1000, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row.
 
@@ -101,8 +110,10 @@ def near_groups(table: DataFrame, threshold: float = 0.9, tables: int = 8, scale
     node of the search. Cells of over `cell_rows` rows are dealt to several
     tasks, each with two parts of the cell, so no pair is left out.
     """
+    single = table.schema[vector_column].dataType.simpleString() == "array<float>"
+    kind, width = ("array<float>", np.float32) if single else ("array<double>", np.float64)
     rows = table.select(F.col(id_column).cast("long").alias("vec_id"),
-                        F.col(vector_column).cast("array<double>").alias("embedding"))
+                        F.col(vector_column).cast(kind).alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull()
     vector = F.when(F.coalesce(usable, F.lit(False)), F.col("embedding"))
@@ -110,26 +121,39 @@ def near_groups(table: DataFrame, threshold: float = 0.9, tables: int = 8, scale
     nodes = cut_lineage(rows.where("embedding is not null").groupBy("embedding").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         for batch in batches:
-            sizes = batch.column("embedding").value_lengths()
-            for size in sizes.unique():
-                part = batch.filter(pc.equal(sizes, size))
+            lengths = batch.column("embedding").value_lengths()
+            for size in lengths.unique():
+                part = batch.filter(pc.equal(lengths, size))
                 unit = vectors(part.column("embedding"))
-                found = cells(unit, tables, scale)
-                codes = pa.array([x.tobytes() for x in found], pa.binary())
-                coded = pa.array([x.tobytes() for x in unit.astype(np.float64)], pa.binary())
-                for t in range(tables):
-                    for kind in (0, 1):
-                        yield pa.record_batch(
-                            [pa.array(found[:, t, kind]), pa.repeat(kind == 0, len(part)),
-                             part.column("node"), part.column("copies"), coded, codes,
-                             pa.repeat(size.cast(pa.int32()), len(part)), pa.repeat(pa.scalar(t, pa.int32()), len(part))],
-                            names=["cell", "home", "node", "copies", "unit", "own", "size", "t"])
-
-    placed = cut_lineage(nodes.mapInArrow(
-        place, "cell long, home boolean, node long, copies long, unit binary, own binary, size int, t int"))
-    large = placed.groupBy("cell", "size").agg(F.count("*").alias("n")).where(F.col("n") > cell_rows)
+                yield part, np.full(len(part), size.as_py(), np.int32), cells(unit, tables, scale)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, size, found in by_length(batches):
+            yield pa.record_batch([pa.array(found.ravel()), pa.array(np.repeat(size, 2 * tables))],
+                                  names=["cell", "size"])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, size, found in by_length(batches):
+            # The upper halves of the cell numbers tell cells of one table apart.
+            codes = pa.array([x.tobytes() for x in (found >> 32).astype(np.int32)], pa.binary())
+            flat = part.column("embedding").flatten().to_numpy(zero_copy_only=False).astype(width)
+            coded = pa.array([x.tobytes() for x in flat.reshape(len(part), -1)], pa.binary())
+            for t in range(tables):
+                for kind in (0, 1):
+                    yield pa.record_batch(
+                        [pa.array(found[:, t, kind]), pa.repeat(kind == 0, len(part)),
+                         part.column("node"), part.column("copies"), coded, codes,
+                         pa.array(size), pa.repeat(pa.scalar(t, pa.int32()), len(part))],
+                        names=["cell", "home", "node", "copies", "vector", "own", "size", "t"])
+
+    large = cut_lineage(nodes.mapInArrow(count, "cell long, size int").groupBy("cell", "size").agg(
+        F.count("*").alias("n")).where(F.col("n") > cell_rows))
+    if large.count() <= BROADCAST_CELLS:
+        large = F.broadcast(large)
+    placed = nodes.mapInArrow(
+        place, "cell long, home boolean, node long, copies long, vector binary, own binary, size int, t int")
     parts = F.coalesce(F.ceil(F.col("n") / cell_rows), F.lit(1)).cast("int")
     split = placed.join(large, ["cell", "size"], "left").withColumn(
         "part", F.pmod(F.xxhash64("node"), parts).cast("int")).withColumn(
@@ -151,9 +175,10 @@ def near_groups(table: DataFrame, threshold: float = 0.9, tables: int = 8, scale
                 rows = {name: cell.column(name).to_numpy() for name in ("home", "copies", "part")}
                 rows |= {"id": cell.column("node").to_numpy(), "low": keys[a, 2], "high": keys[a, 3],
                          "table": cell.column("t")[0].as_py(),
-                         "unit": np.frombuffer(b"".join(cell.column("unit").to_pylist())).reshape(b - a, -1),
+                         "unit": unit_rows(np.frombuffer(b"".join(cell.column("vector").to_pylist()),
+                                                         width).reshape(b - a, -1)),
                          "own": np.frombuffer(b"".join(cell.column("own").to_pylist()),
-                                              np.int64).reshape(b - a, tables, 2)}
+                                              np.int32).reshape(b - a, tables, 2)}
                 out.append(links_in_cell(rows, threshold))
             if out:
                 yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*out)], names=["a", "n", "b"])
