@@ -145,6 +145,18 @@ def test_personal_data_in_open_and_disguised_form(docs, empty):
     assert personal_data.redacted(docs).count() == len(ODD) and personal_data.found(empty).count() == 0
 
 
+def test_disguises_that_overlap_open_finds_are_masked_whole():
+    import pyarrow as pa
+
+    # Made-up addresses; some letters are Cyrillic.
+    texts = ["to jоhn@example.com now", "to john@example.cоm now", "to john@mail.example dot com now",
+             "at one nine two dot one six eight dot zero dot one now", "at 10.zero.0.one now", "to john@example.com nоw"]
+    spans = personal_data.all_spans(pa.array(texts))
+    assert [personal_data.masked(t, s) for t, s in zip(texts, spans)] == [
+        "to [EMAIL] now", "to [EMAIL] now", "to [EMAIL] now", "at [IP] now", "at [IP] now", "to [EMAIL] nоw"]
+    assert spans[0] == [(3, 19, "email", True), (5, 19, "email", False)] and [s[3] for s in spans[5]] == [False]
+
+
 def labelled(spark, n=400):
     # Invented words; "grumbo" stands for an insult.
     draw, words = random.Random(4), "bela toru mina soke labi ruto nemi daro".split()

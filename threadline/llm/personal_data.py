@@ -43,13 +43,19 @@ WORD = "(?:" + "|".join(sorted(DIGIT_OF, key=len, reverse=True)) + ")"
 DOT = r"(?: ?[\[({] ?(?:dot|punkt|point|punto|\.) ?[\])}] ?| (?:dot|punkt|point|punto) )"
 
 SIGNS = {ord(a): b for a, b in LOOKALIKES.items()} | {c: chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F)}
+# Spelled digits that dots set apart belong together, as in "one nine two dot one six eight dot zero dot one".
+DIGITS = rf"\b{WORD}(?:[ -]{WORD})*\b"
+OCTET = rf"(?:\b{WORD}(?:[ -]{WORD}){{0,2}}\b|\b[0-9]{{1,3}}\b)"
+BETWEEN_DOTS = re.compile(rf"(?i){OCTET}(?:(?:{DOT}|\.){OCTET}){{3}}"
+                          rf"|(?:{DOT}|\.){DIGITS}(?={DOT}|\.)")
+DIGITS_RUN = re.compile(rf"(?i){DIGITS}")
 SPELLED_RUN = re.compile(rf"(?i)\b{WORD}(?:[ -]{WORD}){{2,}}\b")
 SPELLED_ONE = re.compile(rf"(?i)plus[ -]|{WORD}")
 AT = re.compile(rf"(?i) ?[\[({{] ?(?:at|@) ?[\])}}] ?| at (?=[a-z0-9-]+{DOT}[a-z0-9])")
 DOTS = re.compile(rf"(?i)(?<=[a-z0-9-]){DOT}(?=[a-z0-9])")
 #: Any sign of a disguise, for a quick look at whole columns.
 DISGUISED = (rf"(?i)[{''.join(LOOKALIKES)}\x{{FF01}}-\x{{FF5E}}]|{DOT}|[\[({{] ?(?:at|@) ?[\])}}]"
-             rf"|\b{WORD}(?:[ -]{WORD}){{2}}")
+             rf"|\b{WORD}(?:[ -]{WORD}){{2}}|\b{WORD}\.(?:{WORD}|[0-9])|[0-9]\.{WORD}\b")
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # Possessive repeats match the same as plain ones here and stay linear on long runs.
@@ -110,6 +116,13 @@ def rewrite(text: str, spans: np.ndarray,
     return "".join([*parts, text[at:]]), np.concatenate([*sources, spans[at:]])
 
 
+def digits_between_dots(text: str) -> Iterator[tuple[int, int, str]]:
+    """Edits that turn spelled digits between dots into one number, without the spaces."""
+    for part in BETWEEN_DOTS.finditer(text):
+        for run in DIGITS_RUN.finditer(text, *part.span()):
+            yield *run.span(), "".join(DIGIT_OF[w.lower()] for w in re.split("[ -]", run[0]))
+
+
 def spelled_digits(text: str) -> Iterator[tuple[int, int, str]]:
     """Edits that turn three or more spelled digits in a row into digits."""
     for run in SPELLED_RUN.finditer(text):
@@ -121,26 +134,22 @@ def normalised(text: str) -> tuple[str, np.ndarray]:
     """The text without disguises, and the source span of each of its characters."""
     spans = np.arange(len(text))[:, None] + np.array([0, 1])
     text = text.translate(SIGNS)
+    text, spans = rewrite(text, spans, digits_between_dots(text))
     text, spans = rewrite(text, spans, spelled_digits(text))
     text, spans = rewrite(text, spans, ((*m.span(), "@") for m in AT.finditer(text)))
     return rewrite(text, spans, ((*m.span(), ".") for m in DOTS.finditer(text)))
 
 
 def disguised_spans(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Identifiers that only the normalised text shows; none overlaps a span in `known`."""
+    """Identifiers of the normalised text that reach beyond the spans in `known`, which they may overlap."""
     plain, spans = normalised(text)
     if plain == text:
         return []
     taken = np.zeros(len(text) + 1, dtype=bool)
     for a, b, _ in known:
         taken[a:b] = True
-    out = []
-    for a, b, kind in plain_spans(plain):
-        start, end = int(spans[a][0]), int(spans[b - 1][1])
-        if not taken[start:end].any():
-            taken[start:end] = True
-            out.append((start, end, kind))
-    return out
+    found = [(int(spans[a][0]), int(spans[b - 1][1]), kind) for a, b, kind in plain_spans(plain)]
+    return [span for span in found if not taken[span[0]:span[1]].all()]
 
 
 def all_spans(texts: pa.Array) -> list[list[tuple[int, int, str, bool]]]:
@@ -184,7 +193,7 @@ def found(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
 
 
 def masked(text: str, spans: list[tuple[int, int, str, bool]]) -> str:
-    """The text with a label such as [EMAIL] in place of every span; of overlapping spans the first counts."""
+    """The text with a label such as [EMAIL] in place of every span; overlapping spans get one label, that of the first."""
     parts, at = [], 0
     for start, end, kind, _ in spans:
         if start >= at:
