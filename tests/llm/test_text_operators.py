@@ -177,6 +177,14 @@ def test_toxic_words_are_found_through_disguises(spark, docs, empty):
     assert toxicity.scored(docs, toxicity.fit(empty.selectExpr("text", "1 AS toxic"))).count() == len(ODD)
 
 
+def test_spelling_is_learned_from_texts_without_labels(spark):
+    # "vizzik" is an invented word that no labelled text holds.
+    texts = spark.createDataFrame([("Vizzik, bela vizzik!",)] * 50 + [(None,), ("",)], "text string")
+    model = toxicity.fit(labelled(spark), texts)
+    assert model["threes"]["zik"] == 100 and model["threes"]["  b"] == 50 and "gru" not in model["threes"]
+    assert toxicity.restore("v1zz1k", model) == "vizzik" and model["lexicon"].keys() >= {"grum"}
+
+
 def test_languages_by_their_ngrams(spark, docs, empty):
     # Two invented languages and one document that mixes in a foreign word.
     draw, rows = random.Random(6), []

@@ -45,8 +45,8 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> dict:
-    """Learns from 20,000 labelled documents at most, none of them among the held-out fifth."""
-    return toxicity.fit(toxicity.labelled_sample(docs, labels.where(~held_out(5, 0)), 20_000))
+    """Learns spelling from all documents, and toxic words from 20,000 labelled ones outside the held-out fifth."""
+    return toxicity.fit(toxicity.labelled_sample(docs, labels.where(~held_out(5, 0)), 20_000), docs)
 
 
 def held_out(parts: int, part: int) -> Column:
@@ -55,7 +55,7 @@ def held_out(parts: int, part: int) -> Column:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The toxicity of every document, by a model that has not seen the held-out ones."""
+    """The toxicity of every document, by a model that has not seen the labels of the held-out ones."""
     docs = read_table(spark, folder, "documents")
     model = toxicity_model(docs, read_table(spark, folder, "labels"))
     found = toxicity.scored(docs.select("doc_id", "text"), model)

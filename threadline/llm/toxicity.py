@@ -145,12 +145,52 @@ def evidence(texts: pa.Array, model: dict, cache: dict) -> np.ndarray:
     return np.bincount(pairs[:, 0], weights[pairs[:, 1]], minlength=len(places)).astype(float)
 
 
-def fit(labelled: DataFrame, max_rows: int = 20_000, min_documents: int = 5,
+def trigram_counts(texts: DataFrame) -> dict[str, int]:
+    """How often three letters follow each other in the words of all `texts`, single cases left out.
+
+    A word counts with two spaces before it and one behind it.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, threes = Counter(), Counter()
+
+        def spell() -> None:
+            for piece, n in pieces.items():
+                for word in piece.lower().split():
+                    if (word := word.strip(EDGES)).isalpha():
+                        spelled = f"  {word} "
+                        for i in range(len(spelled) - 2):
+                            threes[spelled[i:i + 3]] += n
+            pieces.clear()
+
+        def counted() -> pa.RecordBatch:
+            batch = pa.record_batch([pa.array(threes.keys(), pa.string()), pa.array(threes.values(), pa.int64())],
+                                    names=["gram", "n"])
+            threes.clear()
+            return batch
+
+        for batch in text_slices(batches, "text"):
+            found, at, _ = distinct_pieces(batch.column("text"))
+            for piece, n in zip(found, np.bincount(at, minlength=len(found)).tolist()):
+                pieces[piece] += n
+            if len(pieces) > 200_000:
+                spell()
+            if len(threes) > 500_000:
+                yield counted()
+        spell()
+        yield counted()
+
+    found = texts.select("text").where("text is not null").mapInArrow(count, "gram string, n long")
+    return {r.gram: r.n for r in found.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1").collect()}
+
+
+def fit(labelled: DataFrame, texts: DataFrame | None = None, max_rows: int = 20_000, min_documents: int = 5,
         min_odds: float = 5.0, min_deviation: float = 4.5) -> dict:
     """A model from rows of (text, toxic 0 or 1), given at most `max_rows` of them by the caller.
 
-    Four fifths of the rows build the character model and the lexicon, in which
-    a word beginning needs `min_documents` toxic documents, `min_odds` times the
+    The character model is counted over all of `texts`, a table with the column
+    `text` that needs no labels; without it, over the labelled rows. Four fifths
+    of the labelled rows build the lexicon, in which a word beginning needs `min_documents` toxic documents, `min_odds` times the
     rate of clean ones, and a count that lies `min_deviation` standard
     deviations above what chance would give. The rest set the logistic curve. Rows without a
     text or label are left out. Without toxic rows every score is low.
@@ -161,35 +201,28 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, min_documents: int = 5,
     rows = rows.repartition(8).cache()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, threes = (Counter(), Counter()), Counter()
+        grams = Counter(), Counter()
         for batch in batches:
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = Counter(w for x in text.lower().split() if (w := x.strip(EDGES)).isalpha())
+                words = {w for x in text.lower().split() if (w := x.strip(EDGES)).isalpha()}
                 grams[min(1, max(0, toxic))].update({b for w in words for b in beginnings(w)})
-                for word, n in words.items():
-                    spelled = f"  {word} "
-                    for i in range(len(spelled) - 2):
-                        threes[spelled[i:i + 3]] += n
         keys = list(grams[0].keys() | grams[1].keys())
-        yield pa.record_batch([pa.array([""] * len(keys) + ["3"] * len(threes)),
-                               pa.array(keys + list(threes)),
-                               pa.array([grams[0][k] for k in keys] + list(threes.values())),
-                               pa.array([grams[1][k] for k in keys] + [0] * len(threes))],
-                              names=["kind", "gram", "clean", "toxic"])
+        yield pa.record_batch([pa.array(keys, pa.string()), pa.array([grams[0][k] for k in keys], pa.int64()),
+                               pa.array([grams[1][k] for k in keys], pa.int64())],
+                              names=["gram", "clean", "toxic"])
 
     totals = {r.toxic: r.n for r in rows.where("not held").groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     clean, toxic = totals.get(0, 0) + 1, totals.get(1, 0) + 1
     counts = rows.where("not held").select("text", "toxic").mapInArrow(
-        count, "kind string, gram string, clean long, toxic long").groupBy("kind", "gram").agg(
+        count, "gram string, clean long, toxic long").groupBy("gram").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     odds = (F.col("toxic") + 0.5) / toxic / ((F.col("clean") + 0.5) / clean)
     chance = (F.col("toxic") + F.col("clean")) * toxic / (toxic + clean)
     kept = counts.withColumn("odds", odds).where(
-        ((F.col("kind") == "3") & (F.col("clean") > 1))
-        | ((F.col("toxic") >= min_documents) & (F.col("odds") >= min_odds)
-           & (F.col("toxic") - chance >= min_deviation * F.sqrt(chance)))).collect()
-    model = language_model({r.gram: r.clean for r in kept if r.kind == "3"})
-    model["lexicon"] = {r.gram: math.log(r.odds) for r in kept if r.kind == ""}
+        (F.col("toxic") >= min_documents) & (F.col("odds") >= min_odds)
+        & (F.col("toxic") - chance >= min_deviation * F.sqrt(chance))).collect()
+    model = language_model(trigram_counts(rows.where("not held") if texts is None else texts))
+    model["lexicon"] = {r.gram: math.log(r.odds) for r in kept}
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
