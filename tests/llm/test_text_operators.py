@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from threadline.llm import language, mixing, personal_data, pieces, simhash, token_files, toxicity
+from threadline.llm import language, mixing, personal_data, pieces, queries, simhash, token_files, toxicity
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, toxicity string"
@@ -217,3 +217,18 @@ def test_mixture_meets_its_targets(spark):
         assert np.allclose(own / own.sum(), got / got.sum(), atol=1e-5)
     assert mixing.with_probability(table.limit(0), {"source": F.col("source"), "lang": F.col("lang")},
                                    mixing.token_count(F.col("text"))).count() == 0
+
+
+def test_mixture_brings_a_hot_source_to_its_given_share(spark):
+    draw = random.Random(8)
+    rows = [(i, "w " * draw.randrange(1, 9), "src0" if i % 3 == 0 else f"src{1 + i % 20}", draw.choice(["en", "en", "de"]))
+            for i in range(6000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    n = mixing.token_count(F.col("text"))
+    given = {"source": {"src0": 0.05, "absent": 0.2}, "lang": {"en": 0.5, "de": 0.5}}
+    mixed = mixing.with_probability(table, {"source": F.col("source"), "lang": F.col("lang")}, n, targets=given)
+    for found, hot in ((mixed, 0.05 / 0.8), (queries.with_mixing_probability(table), 0.05)):
+        found = found.withColumn("n", n).toPandas()
+        kept = found.n * found.probability
+        assert abs(kept[found.source == "src0"].sum() / kept.sum() - hot) < 1e-4
+        assert abs(kept[found.lang == "en"].sum() / kept.sum() - 0.5) < 1e-4

@@ -31,21 +31,38 @@ def text_form(text: Column) -> Column:
             .otherwise("prose"))
 
 
-def raked(cells: DataFrame, exponent: float, tolerance: float = 1e-6, max_sweeps: int = 60) -> DataFrame:
+def given_share(value: Column, shares: dict) -> Column:
+    """The share that `shares` names for a value, else null."""
+    found = F.when(F.lit(False), F.lit(0.0))
+    for name, share in shares.items():
+        found = found.when(value.eqNullSafe(F.lit(name)), F.lit(float(share)))
+    return found
+
+
+def raked(cells: DataFrame, exponent: float, targets: list[dict], tolerance: float = 1e-6, max_sweeps: int = 60) -> DataFrame:
     """Cells (struct `cell`, `tokens`) with `weight`, the tokens they should have.
 
-    The target share of every value is its own share to the power of
-    `exponent`, rescaled to sum to one: 1 keeps the shares, 0 makes them equal.
+    `targets` has the target shares by value for each field of `cell`. Values
+    that it does not name divide what the named ones leave, in proportion to
+    their own share to the power of `exponent`: 1 keeps their shares, 0 makes
+    them equal. The shares of the values that have tokens are rescaled to sum to one.
     Fitting stops when no value is off by more than `tolerance` of all tokens.
     Targets that no weights can meet, because cells are missing, end after `max_sweeps`.
     """
-    values = [Window.partitionBy(f"cell.{f.name}") for f in cells.schema["cell"].dataType.fields]
+    names = [f"cell.{f.name}" for f in cells.schema["cell"].dataType.fields]
+    values = [Window.partitionBy(name) for name in names]
     everything = Window.partitionBy()
     # One partition: the table has a row per combination, however many documents there are.
     cells = cells.select("cell", "tokens", F.col("tokens").cast("double").alias("weight")).coalesce(1)
     for i, value in enumerate(values):
         own, rows = F.sum("tokens").over(value), F.count("*").over(value)
         cells = cells.withColumn(f"part{i}", F.when(own > 0, F.pow(own, F.lit(exponent))).otherwise(0.0))
+        if targets[i]:
+            given = given_share(F.col(names[i]), targets[i])
+            unnamed = F.sum(F.when(given.isNull(), F.col(f"part{i}") / rows)).over(everything)
+            left = max(0.0, 1.0 - sum(targets[i].values()))
+            cells = cells.withColumn(f"part{i}", F.when(own > 0, F.coalesce(
+                given, F.col(f"part{i}") * left / F.nullif(unnamed, F.lit(0.0)))).otherwise(0.0))
         cells = cells.withColumn(f"each{i}", F.col(f"part{i}") / rows)
         cells = cells.withColumn(f"target{i}", F.col(f"part{i}") * F.sum("tokens").over(everything)
                                  / F.sum(f"each{i}").over(everything)).drop(f"part{i}", f"each{i}")
@@ -66,16 +83,18 @@ def raked(cells: DataFrame, exponent: float, tolerance: float = 1e-6, max_sweeps
 
 
 def with_probability(docs: DataFrame, dimensions: dict[str, Column], tokens: Column,
-                     exponent: float = 0.9) -> DataFrame:
+                     exponent: float = 0.9, targets: dict[str, dict] | None = None) -> DataFrame:
     """All columns of `docs` and `probability`, that of drawing the document, between 0 and 1.
 
     `dimensions` names at least two columns or expressions to balance; null is
-    a value like any other. Cells without a token keep all their documents.
+    a value like any other. `targets` holds the wanted shares of tokens by
+    dimension and value, such as {"source": {"forum": 0.1}}; the other values
+    divide the rest by their own shares to the power of `exponent`. Cells without a token keep all their documents.
     A column that is called probability already is replaced.
     """
     key = F.struct(*[column.alias(f"d{i}") for i, column in enumerate(dimensions.values())])
     cells = raked(docs.select(key.alias("cell"), tokens.alias("tokens")).groupBy("cell").agg(
-        F.sum("tokens").alias("tokens")), exponent)
+        F.sum("tokens").alias("tokens")), exponent, [(targets or {}).get(name, {}) for name in dimensions])
     gain = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens"))
     rates = cut_lineage(cells.select(
         F.col("cell").alias("mixing_cell"),

@@ -80,15 +80,19 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
                         listed(F.col("spans")).alias("spans"))
 
 
+#: Wanted shares of all tokens. The largest source counts as one of twenty; what is not named divides the rest.
+MIXTURE = {"source": {"src0": 0.05}, "lang": {"en": 0.5}, "topic": {"prose": 0.8}}
+
+
 def with_mixing_probability(docs: DataFrame) -> DataFrame:
-    """Documents with the probability that balances source, language and topic.
+    """Documents with the probability that brings source, language and topic to their shares in `MIXTURE`.
 
     The documents name no topic, so the form of a text stands in for it.
     """
     text = F.col("text")
     return mixing.with_probability(docs, {
         "source": F.col("source"), "lang": F.col("lang"), "topic": mixing.text_form(text)},
-        mixing.token_count(text))
+        mixing.token_count(text), targets=MIXTURE)
 
 
 def mixture(spark: SparkSession, folder: str) -> DataFrame:
