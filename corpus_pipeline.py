@@ -20,10 +20,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near-duplicates, the one with the smallest id; those without an id stay."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, radius=4)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """One document of every group of near-duplicates, the one with the smallest id; one without an id if none has any.
+
+    Ids may be missing or repeated, so every row gets a key of its own, fixed by writing it.
+    """
+    path = f"{new_workspace(spark, 'keyed')}/documents"
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    groups = simhash.near_duplicates(keyed, shingle_words=4, radius=4, id_column="row_key").select(
+        F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = keyed.select("doc_id", "row_key").join(groups, "row_key").groupBy("component_id").agg(
+        first.alias("first")).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from threadline.llm import language, mixing, personal_data, pieces, queries, simhash, token_files, toxicity
 from pyspark.sql import functions as F
 
@@ -232,3 +233,14 @@ def test_mixture_brings_a_hot_source_to_its_given_share(spark):
         kept = found.n * found.probability
         assert abs(kept[found.source == "src0"].sum() / kept.sum() - hot) < 1e-4
         assert abs(kept[found.lang == "en"].sum() / kept.sum() - 0.5) < 1e-4
+
+
+def test_one_document_of_each_group_stays(spark):
+    # Made-up texts: copies under one id, copies without an id, and an id that a copy and another text share.
+    draw = random.Random(9)
+    a, b, c, d = (" ".join(draw.choice("abcdefghij") * 3 for _ in range(300)) for _ in range(4))
+    rows = [(5, a), (5, a), (5, a), (None, b), (None, b), (1, c), (2, c), (2, d), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect()), key=key) == sorted([(5, a), (None, b), (1, c), (2, d)], key=key)
