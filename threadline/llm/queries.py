@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import new_workspace
 from ..sources.tables import read_table
-from . import embedding_groups, language, mixing, personal_data, pieces, simhash, token_files, top_vectors, toxicity, warc
+from . import divergence, embedding_groups, language, mixing, personal_data, pieces, simhash, token_files, top_vectors, toxicity, warc
 
 
 def tokenizer_path(name: str) -> str:
@@ -129,3 +129,8 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches among all embeddings for every fiftieth one."""
     return top_vectors.top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set each one apart."""
+    return divergence.audit(read_table(spark, folder, "documents"), new_workspace(spark, "divergence"))
