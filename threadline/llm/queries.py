@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import new_workspace
 from ..sources.tables import read_table
-from . import divergence, embedding_groups, language, mixing, personal_data, pieces, simhash, token_files, top_vectors, toxicity, warc
+from . import divergence, embedding_groups, language, manifest, mixing, personal_data, pieces, secret_scan
+from . import simhash, token_files, top_vectors, toxicity, warc
 
 
 def tokenizer_path(name: str) -> str:
@@ -64,10 +65,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
-def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document: counts and a digest of the open finds, and all spans."""
-    found = personal_data.found(read_table(spark, folder, "documents"))
-    plain = F.filter("spans", lambda s: ~s.disguised)
+def span_report(found: DataFrame, kinds: tuple[str, ...], plain: Column) -> DataFrame:
+    """Per document: the number of `plain` spans of each kind, a digest of them, and all spans as text."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
@@ -75,11 +74,23 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(plain, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    return found.select("doc_id", *map(count, personal_data.KINDS),
-                        F.sha2(listed(plain), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(count, kinds), F.sha2(listed(plain), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the open finds, and all spans."""
+    found = personal_data.found(read_table(spark, folder, "documents"))
+    return span_report(found, personal_data.KINDS, F.filter("spans", lambda s: ~s.disguised))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of those with a known form, and all spans."""
+    found = secret_scan.found(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"))
+    formed = F.filter("spans", lambda s: s.kind != "random")
+    return span_report(found, secret_scan.KINDS[:3], formed)
+
+
 #: Wanted shares of all tokens. The largest source counts as one of twenty; what is not named divides the rest.
 MIXTURE = {"source": {"src0": 0.05}, "lang": {"en": 0.5}, "topic": {"prose": 0.8}}
 
@@ -134,3 +145,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ in their words, and which words set each one apart."""
     return divergence.audit(read_table(spark, folder, "documents"), new_workspace(spark, "divergence"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in the table's Merkle manifest, and whether its proof holds.
+
+    In one document of five, capital letters are made small first, which the proof must notice.
+    """
+    text = manifest.in_ascii_lower_case(F.col("text"))
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, text)
+    found = manifest.proofs(read_table(spark, folder, "documents"), new_workspace(spark, "manifest"), altered=tampered)
+    root = manifest.folded(F.col("altered_leaf"), F.col("steps"))
+    return found.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("steps")).alias("proof_sha256"),
+                        root.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
