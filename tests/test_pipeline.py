@@ -155,18 +155,16 @@ def test_restart_after_a_stop_during_the_upsert(spark, folder, scratch, monkeypa
     clean = serving_rows(daily.run_daily(spark, sightings, communities, daily.Zones(f"{scratch}/clean"), day,
                                          adopt_path=served))
     zones = daily.Zones(f"{scratch}/stopped")
-    real_commit = ServingTable._commit
+    real = ServingTable._publish
 
-    def stop_before_layer_commit(self, *commits):
-        if any(c.kind == "layer" for c in commits):
+    def stop_before_the_load_is_published(self, version, path):
+        if version > 0:
             raise RuntimeError("stopped during the upsert")
-        return real_commit(self, *commits)
+        return real(self, version, path)
 
-    monkeypatch.setattr(ServingTable, "_commit", stop_before_layer_commit)
+    monkeypatch.setattr(ServingTable, "_publish", stop_before_the_load_is_published)
     with pytest.raises(RuntimeError, match="stopped during the upsert"):
         daily.run_daily(spark, sightings, communities, zones, day, adopt_path=served)
-    monkeypatch.setattr(ServingTable, "_commit", real_commit)
-    table = ServingTable(spark, zones.serving)
-    assert table.layer_count() == 0
-    assert serving_rows(table.read()) == serving_rows(spark.read.parquet(served))
+    monkeypatch.setattr(ServingTable, "_publish", real)
+    assert serving_rows(ServingTable(spark, zones.serving).read()) == serving_rows(spark.read.parquet(served))
     assert serving_rows(daily.run_daily(spark, sightings, communities, zones, day, adopt_path=served)) == clean

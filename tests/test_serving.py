@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from threadline.operators import upsert
-from threadline.schemas import SERVING_SCHEMA
+from threadline.schemas import SERVING_SCHEMA, SERVING_WIDTHS
 from threadline.sources.serving import ServingTable
 
 
@@ -29,7 +29,7 @@ def test_upsert_replaces_matching_ids_and_keeps_null_ids(spark):
     assert pairs(upsert.delete_matching(target, staging)) == [("a", 1), (None, 3)]
 
 
-def test_versions_equal_sequential_upserts(spark, scratch):
+def test_loads_equal_sequential_upserts(spark, scratch):
     table = ServingTable(spark, f"{scratch}/serving")
     assert table.ensure()
     assert not table.ensure()
@@ -41,8 +41,7 @@ def test_versions_equal_sequential_upserts(spark, scratch):
         expected = upsert.upsert_posts(expected, staged)
         assert table.upsert(staged, run_key=f"day{i}") == i
         assert pairs(table.read()) == pairs(expected)
-    assert pairs(table.read(version=1)) == sorted(batches[0], key=lambda p: (p[0] is None, p[0] or ""))
-    table.compact()
+    table.rewrite()
     assert pairs(table.read()) == pairs(expected)
 
 
@@ -56,11 +55,62 @@ def test_repeating_a_run_key_replaces_that_version(spark, scratch):
 
 
 def test_repeating_an_older_load_adds_no_row_without_an_id(spark, scratch):
+    """However many loads lie between, and whatever their order."""
     table = ServingTable(spark, f"{scratch}/serving")
     table.ensure()
-    for day in (1, 2, 1):
+    for day in (1, 2, 3, 1, 4, 5, 2, 1):
         table.upsert(rows_of(spark, [(f"p{day}", day), (None, day)]), run_key=f"day{day}")
-    assert pairs(table.read()) == [("p1", 1), ("p2", 2), (None, 1), (None, 2)]
+    days = range(1, 6)
+    assert pairs(table.read()) == [(f"p{day}", day) for day in days] + [(None, day) for day in days]
+
+
+def test_a_new_table_declares_its_widths_and_refuses_longer_values(spark, scratch):
+    table = ServingTable(spark, f"{scratch}/serving")
+    table.ensure()
+    declared = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE {table.register()}").collect()}
+    assert declared == {f.name: f.dataType.simpleString() for f in SERVING_SCHEMA.fields} | {
+        name: f"varchar({width})" for name, width in SERVING_WIDTHS.items()}
+    with pytest.raises(Exception, match="id longer than 10"):
+        table.upsert(rows_of(spark, [("elevenchars", 1)]), run_key="day1")
+    assert table.read().count() == 0
+
+
+def test_an_interrupted_publication_is_not_seen(spark, scratch, monkeypatch):
+    table = ServingTable(spark, f"{scratch}/serving")
+    table.ensure()
+    table.upsert(rows_of(spark, [("a", 1)]), run_key="day1")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+        stopped.setattr(ServingTable, "_publish", stop)
+        table.upsert(rows_of(spark, [("a", 2)]), run_key="day2")
+    assert pairs(table.read()) == [("a", 1)]
+    table.upsert(rows_of(spark, [("a", 2)]), run_key="day2")
+    assert pairs(table.read()) == [("a", 2)]
+
+
+def test_file_sizes_follow_the_table_and_rows_lie_sorted(spark, scratch):
+    table = ServingTable(spark, f"{scratch}/serving")
+    table.ensure()
+    rows = rows_of(spark, [(f"p{i}", i) for i in range(500)]).withColumn(
+        "subreddit", F.concat(F.lit("c"), F.col("score") % 7))
+    table.upsert(rows.repartition(20), run_key="day1")
+    assert len(table.read().inputFiles()) == 1  # small rows share one file, whatever the number of tasks
+    names = [r.subreddit for r in table.read().collect()]
+    assert names == sorted(names)
+
+
+def test_rewriting_leaves_no_older_copy(spark, scratch):
+    table = ServingTable(spark, f"{scratch}/serving")
+    table.ensure()
+    for day in (1, 2):
+        table.upsert(rows_of(spark, [("a", day), ("b", day)]), run_key=f"day{day}")
+    table.rewrite(F.col("id") != "a")
+    assert pairs(table.read()) == [("b", 2)]
+    stored = spark.read.option("recursiveFileLookup", "true").schema(SERVING_SCHEMA).parquet(f"{scratch}/serving/copies")
+    assert {r.id for r in stored.collect()} == {"b"}
 
 
 def test_failed_load_leaves_the_published_table_unchanged(spark, scratch):
@@ -91,50 +141,6 @@ def test_load_diff_classifies_rows(spark):
     assert (r.inserted, r.replaced, r.removed, r.kept) == (1, 1, 1, 2)
 
 
-def test_long_chains_are_compacted_without_changing_rows(spark, scratch):
-    table = ServingTable(spark, f"{scratch}/serving")
-    table.ensure()
-    expected = rows_of(spark, [])
-    for i in range(4):
-        staged = rows_of(spark, [(f"p{i}", i), ("shared", i)])
-        expected = upsert.upsert_posts(expected, staged)
-        table.upsert(staged, run_key=f"day{i}", max_layers=2)
-        assert table.layer_count() <= 2
-    assert pairs(table.read()) == pairs(expected)
-
-
-def test_compacted_snapshot_is_not_shuffled_when_read(spark, scratch):
-    table = ServingTable(spark, f"{scratch}/serving")
-    table.ensure()
-    table.upsert(rows_of(spark, [(f"p{i}", i) for i in range(200)]), run_key="day1")
-    table.compact(buckets=4)
-    table.upsert(rows_of(spark, [(f"p{i}", -i) for i in range(0, 200, 2)]), run_key="day2")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        df = table.read()
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        got = pairs(df)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-    assert "Bucketed: true" in plan
-    scan_line = next(line for line in plan.splitlines() if "Bucketed: true" in line)
-    above_scan = plan.splitlines()[plan.splitlines().index(scan_line) - 1]
-    assert "Exchange" not in above_scan
-    assert got == sorted([(f"p{i}", -i if i % 2 == 0 else i) for i in range(200)], key=lambda p: p[0])
-
-
-def test_rerun_after_compaction_adds_nothing(spark, scratch):
-    table = ServingTable(spark, f"{scratch}/serving")
-    table.ensure()
-    for i in range(3):
-        table.upsert(rows_of(spark, [(f"p{i}", i), (None, i)]), run_key=f"day{i}", max_layers=2)
-    once = pairs(table.read())
-    table.upsert(rows_of(spark, [("p2", 2), (None, 2)]), run_key="day2", max_layers=2)
-    assert pairs(table.read()) == once
-
-
 def test_scan_posts_table_reads_either_form(spark, scratch):
     from threadline.sources.serving import scan_posts_table
     rows_of(spark, [("a", 1)]).write.parquet(f"{scratch}/plain")

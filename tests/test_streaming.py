@@ -47,10 +47,9 @@ def test_upsert_stream_merges_latest_valid_rows(spark, folder, scratch):
     source = f"{scratch}/in/post_sightings"
     arrive_first, arrive_second = split_arrivals(spark, sightings, source)
     arrive_first()
-    streams.stream_upsert_serving(spark, source, served, f"{scratch}/work", max_files_per_trigger=2, compact_every=2)
+    streams.stream_upsert_serving(spark, source, served, f"{scratch}/work", max_files_per_trigger=2)
     arrive_second()
-    result = streams.stream_upsert_serving(spark, source, served, f"{scratch}/work", max_files_per_trigger=2,
-                                           compact_every=2)
+    result = streams.stream_upsert_serving(spark, source, served, f"{scratch}/work", max_files_per_trigger=2)
     staged = conform_to_table(expected_curated(sightings).where(F.col("id").isNotNull()))
     assert rows(result) == rows(upsert.upsert_posts(spark.read.parquet(served), staged))
 

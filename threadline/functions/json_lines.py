@@ -27,17 +27,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def one_value(line: Column) -> Column:
-    """The VARIANT of a line that holds exactly one JSON value, else null.
+def closed_array(line: Column) -> Column:
+    """The VARIANT of an array that holds a line and then a hash of the line; null if that is no JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line).cast("string"), F.lit("]")))
 
-    The parser ignores what follows a value, so the line becomes the first
-    element of an array that a hash of the line closes: text after the value
-    breaks the array or moves the hash. An object with a repeated key is malformed.
+
+def one_value(line: Column, array: Column) -> Column:
+    """The VARIANT of a line that holds exactly one JSON value, else null, from its `closed_array`.
+
+    The parser ignores what follows a value, but text after the value breaks
+    the array or moves the hash. An object with a repeated key is malformed.
     """
-    mark = F.xxhash64(line)
-    closed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), mark.cast("string"), F.lit("]")))
-    whole = F.try_variant_get(closed, "$[1]", "bigint") == mark
-    return F.when(whole, F.try_variant_get(closed, "$[0]", "variant"))
+    whole = F.try_variant_get(array, "$[1]", "bigint") == F.xxhash64(line)
+    return F.when(whole, F.try_variant_get(array, "$[0]", "variant"))
+
+
+def with_value(df: DataFrame, line: str, name: str) -> DataFrame:
+    """Adds the VARIANT of column `line`, parsed once, in a projection that Catalyst keeps apart from its uses."""
+    parsed = df.withColumn("_array", closed_array(F.col(line)))
+    return parsed.withColumn(name, one_value(F.col(line), F.col("_array"))).drop("_array")
 
 
 def is_object(value: Column) -> Column:
@@ -67,16 +75,12 @@ def parse_raw_line(line: Column | str) -> Column:
     field; extra keys are ignored. For whole tables prefer `with_raw_fields`,
     which parses each line once.
     """
-    return _raw_fields(one_value(_col(line)))
+    return _raw_fields(one_value(_col(line), closed_array(_col(line))))
 
 
 def with_raw_fields(df: DataFrame, line: str, name: str = "raw") -> DataFrame:
-    """Adds the parsed 14 raw fields of column `line` as struct column `name`.
-
-    The line is parsed into a VARIANT once, in a projection of its own, which
-    Catalyst does not merge into the field extraction.
-    """
-    parsed = df.withColumn("_variant", one_value(F.col(line)))
+    """Adds the parsed 14 raw fields of column `line` as struct column `name`, parsing each line once."""
+    parsed = with_value(df, line, "_variant")
     return parsed.withColumn(name, _raw_fields(F.col("_variant"))).drop("_variant")
 
 
@@ -88,10 +92,8 @@ def with_line_kinds(df: DataFrame, line: str) -> DataFrame:
     once, in a projection of its own.
     """
     text = F.col(line)
-    parsed = df.withColumns({
-        "_variant": one_value(text),
-        "_keys": F.coalesce(F.json_object_keys(text), F.array().cast("array<string>")),
-    })
+    parsed = with_value(df, line, "_variant").withColumn(
+        "_keys", F.coalesce(F.json_object_keys(text), F.array().cast("array<string>")))
     value = F.col("_variant")
     blank = text.rlike(r"^\s*$")
     expected = F.array(*[F.lit(c) for c in RAW_POST_COLUMNS])

@@ -484,14 +484,14 @@ def restart_daily_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_serving(spark: SparkSession, folder: str) -> DataFrame:
-    """Loads the latest run date on top of `served_posts`, then folds the layers into one snapshot."""
+    """Loads the latest run date on top of `served_posts`, then stores the table anew, leaving no older copy."""
     sightings, _, served_path = _daily_inputs(spark, folder)
     run_date = latest_run_date(sightings)
     zones = daily.Zones(new_workspace(spark, "compact"))
     daily.write_curated_parquet(cleaning.curate_posts(sightings, run_date), zones, run_date)
     daily.load_day(spark, zones, run_date, adopt_path=served_path)
     table = ServingTable(spark, zones.serving)
-    table.compact()
+    table.rewrite()
     return table.read()
 
 

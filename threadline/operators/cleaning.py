@@ -82,16 +82,6 @@ def filter_valid_posts(posts: DataFrame, min_score: int = 0) -> DataFrame:
     return posts.where(valid_post(min_score))
 
 
-def filter_non_negative_score(posts: DataFrame, min_score: int = 0) -> DataFrame:
-    """Keeps rows with score >= min_score; a null score is dropped, zero stays."""
-    return posts.where(F.col("score") >= F.lit(min_score))
-
-
-def filter_has_created(posts: DataFrame) -> DataFrame:
-    """Keeps rows with a known creation time; epoch 0.0 stays."""
-    return posts.where(F.col("created_utc").isNotNull())
-
-
 def raw_count(raw: DataFrame) -> int:
     """The number of raw rows; raises ValueError when there is none (nothing may be written then)."""
     if raw.isEmpty():

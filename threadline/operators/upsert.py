@@ -23,9 +23,9 @@ def delete_matching(target: DataFrame, staging: DataFrame) -> DataFrame:
     return target.join(staged_ids(staging), "id", "left_anti").select(*target.columns)
 
 
-def append_rows(target: DataFrame, staging: DataFrame) -> DataFrame:
-    """Bag union of staged rows into the target, by column name in serving order."""
-    return target.select(*SERVING_COLUMNS).unionByName(staging.select(*SERVING_COLUMNS))
+def append_rows(target: DataFrame, staging: DataFrame, columns: list[str] = SERVING_COLUMNS) -> DataFrame:
+    """Bag union of staged rows into the target, by column name in the order of `columns`."""
+    return target.select(*columns).unionByName(staging.select(*columns))
 
 
 def upsert_posts(target: DataFrame, staging: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The daily job: extract a hot listing per community, land it, curate it, load it.
 
 Every step replaces what it writes instead of appending (one community-day
-of raw files, one curated day, one serving-table layer), so a run that
+of raw files, one curated day, that day's rows of the serving table), so a run that
 stopped at any step is repaired by running it again, and running a day twice
 equals running it once.
 
@@ -9,7 +9,7 @@ Zones under one root (a shared folder):
 
 - `raw/`: JSON Lines, `community=<c>/year=YYYY/month=MM/day=DD/`;
 - `curated/`: Parquet, `year=YYYY/month=MM/day=DD/subreddit=<c>/`;
-- `serving/`: the versioned serving table (see `threadline.sources.serving`);
+- `serving/`: the serving table (see `threadline.sources.serving`);
 - `runs/`: landing manifests and run statistics, per run date;
 - `quarantine/`: rejected sightings, per run date.
 """
@@ -50,9 +50,6 @@ CURATED_ZONE_SCHEMA = T.StructType(CURATED_SCHEMA.fields + [
 # The listing size the daily run lands per community.
 DAILY_LISTING_SIZE = 50
 
-# Daily layers kept on top of a serving-table snapshot before the loads compact it (about a month).
-MAX_SERVING_LAYERS = 31
-
 
 @dataclass(frozen=True)
 class Zones:
@@ -119,23 +116,6 @@ def listing_manifest(listing: DataFrame, zones: Zones) -> DataFrame:
         F.lit(zones.raw).alias("root"), "record_count", F.date_format("ds", "yyyy-MM-dd").alias("date"))
 
 
-def land_manifest(spark: SparkSession, zones: Zones, first_day: dt.date, last_day: dt.date,
-                  communities: DataFrame | None = None) -> DataFrame:
-    """One row per non-empty community file of the run dates found in the raw zone (an audit view:
-    it also lists files left by earlier runs)."""
-    lines = read_raw_lines(spark, zones.raw).where(run_date_of().between(F.lit(first_day), F.lit(last_day)))
-    if communities is not None:
-        lines = lines.join(communities.select(F.col("subreddit").alias("community")), "community", "left_semi")
-    counted = (lines.where(~F.col("value").rlike(r"^\s*$"))
-               .groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("record_count"))
-               .withColumn("ds", run_date_of()))
-    key = zones.raw_key(F.col("community"), F.col("ds"))
-    return counted.select(
-        F.col("community").alias("subreddit"), F.concat(F.lit(zones.raw + "/"), key).alias("uri"),
-        key.alias("key"), F.lit(zones.raw).alias("root"), "record_count",
-        F.date_format("ds", "yyyy-MM-dd").alias("date"))
-
-
 def extract_and_land(spark: SparkSession, sightings: DataFrame, communities: DataFrame, zones: Zones,
                      run_date: dt.date, n: int = DAILY_LISTING_SIZE) -> tuple[DataFrame, DataFrame]:
     """Ranks, normalises and lands each enabled community's hot listing for a run date.
@@ -263,17 +243,13 @@ def transform_day(spark: SparkSession, zones: Zones, run_date: dt.date, processe
 
 # -- load -------------------------------------------------------------------
 
-def load_day(spark: SparkSession, zones: Zones, run_date: dt.date, adopt_path: str | None = None,
-             max_layers: int = MAX_SERVING_LAYERS) -> dict:
-    """Load task: stage the curated day with its declared schema, fit it and upsert it atomically.
-
-    After `max_layers` daily layers the serving table is compacted into a new snapshot.
-    """
+def load_day(spark: SparkSession, zones: Zones, run_date: dt.date, adopt_path: str | None = None) -> dict:
+    """Load task: stage the curated day with its declared schema, fit it and upsert it atomically."""
     table = ServingTable(spark, zones.serving)
     table.ensure(adopt_path)
     batch = stage_parquet(spark, zones, run_date)
-    version = table.upsert(batch, run_key=f"daily:{run_date.isoformat()}", max_layers=max_layers)
-    rows = table.read(version).select("id").count()
+    version = table.upsert(batch, run_key=f"daily:{run_date.isoformat()}")
+    rows = table.read().count()
     report = {"version": version, "row_count": rows}
     _write_report(spark.createDataFrame([report]), f"{zones.runs(run_date)}/load_stats")
     return report
@@ -294,12 +270,11 @@ def run_daily(spark: SparkSession, sightings: DataFrame, communities: DataFrame,
 def backfill_serving(spark: SparkSession, sightings: DataFrame, communities: DataFrame, zones: Zones,
                      first_day: dt.date, last_day: dt.date, n: int = DAILY_LISTING_SIZE,
                      adopt_path: str | None = None) -> DataFrame:
-    """The daily run for every run date of a range, in date order, as a few bulk jobs.
+    """The daily run for every run date of a range, in date order.
 
-    All days are ranked, landed, curated and staged together (each day on
-    its own, with processed date = run date); the serving table then
-    publishes one version per day, in date order, so each version equals
-    the sequential runs up to that day. Days without candidates are skipped.
+    All days are ranked, landed and curated together (each day on its own,
+    with processed date = run date). Then the days are loaded one by one, and
+    the serving table is published after each. Days without candidates are skipped.
     """
     # At most n rows per community and day: materialised once for landing and for the day list.
     listing = cut_lineage(hot_listings(sightings, communities, first_day, last_day, n))
@@ -310,14 +285,9 @@ def backfill_serving(spark: SparkSession, sightings: DataFrame, communities: Dat
     # One entry per landed run date (bounded by the calendar).
     days = sorted(r.ds for r in landed.select("ds").distinct().collect())
     write_curated_days(curated, zones, days)
-    staged = (spark.read.schema(CURATED_ZONE_SCHEMA).parquet(zones.curated)
-              .where(run_date_of().isin(days)))
-    batches = conform_to_table(staged.select(*CURATED_COLUMNS, run_date_of().alias("ds"))).withColumn(
-        "ds", F.col("processed_date"))
-    table = ServingTable(spark, zones.serving)
-    table.ensure(adopt_path)
-    table.upsert_many(batches, "ds", "daily")
-    return table.read()
+    for day in days:
+        load_day(spark, zones, day, adopt_path)
+    return ServingTable(spark, zones.serving).read()
 
 
 def _landed_raw(spark: SparkSession, zones: Zones, landed: DataFrame, first_day: dt.date,

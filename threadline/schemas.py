@@ -97,5 +97,6 @@ COMMENT_COLUMNS = [
 ]
 
 SERVING_DDL = ", ".join(
-    f"{f.name} {f.dataType.simpleString().upper()}" for f in SERVING_SCHEMA.fields
+    f"{f.name} VARCHAR({SERVING_WIDTHS[f.name]})" if f.name in SERVING_WIDTHS
+    else f"{f.name} {f.dataType.simpleString().upper()}" for f in SERVING_SCHEMA.fields
 )
