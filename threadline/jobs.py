@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from threadline.functions import end_of_day_epoch
-from threadline.operators import analytics, audits, cleaning, comments, history, listings, sketches, upsert
-from threadline.plans import daily
+from threadline.operators import analytics, audits, cleaning, comments, history, listings, network, sketches, upsert
+from threadline.plans import daily, discussion
 from threadline.session import new_workspace
 from threadline.sources import raw_zone, tables
 from threadline.sources.serving import ServingTable
@@ -224,6 +224,11 @@ def analytics_notebook(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.notebook_answers(tables.served_posts(spark, folder))
 
 
+def serving_table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, distinct values, longest and too long values of every serving column."""
+    return analytics.serving_table_profile(tables.served_posts(spark, folder))
+
+
 # -- listings -----------------------------------------------------------------
 
 def _listing(spark: SparkSession, folder: str, mode: str) -> DataFrame:
@@ -286,6 +291,11 @@ def daily_volume_per_community(spark: SparkSession, folder: str) -> DataFrame:
     return history.daily_volume_per_community(tables.post_sightings(spark, folder))
 
 
+def community_daily_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated posts, high-engagement posts and mean engagement ratio per run date and community."""
+    return history.community_daily_engagement(tables.post_sightings(spark, folder))
+
+
 def daily_title_word_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Title-word occurrences per run date and community over each day's curated posts."""
     return history.daily_title_word_trend(tables.post_sightings(spark, folder))
@@ -319,6 +329,22 @@ def author_activity(spark: SparkSession, folder: str) -> DataFrame:
     return comments.author_activity(tables.served_posts(spark, folder), tables.comment_sightings(spark, folder))
 
 
+def account_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts by their influence in the network of who replies to whom."""
+    return network.account_influence(tables.comment_sightings(spark, folder), tables.served_posts(spark, folder))
+
+
+def community_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of communities that share active accounts."""
+    return network.community_overlap(tables.served_posts(spark, folder), tables.comment_sightings(spark, folder))
+
+
+def load_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """The comments table after loading all fetched comments of served posts."""
+    return discussion.load_comments(spark, tables.comment_sightings(spark, folder), tables.served_posts(spark, folder),
+                                    new_workspace(spark, "comments"))
+
+
 # -- fetch and landing audits --------------------------------------------------
 
 def extraction_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,6 +373,12 @@ def fetch_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return audits.fetch_coverage(tables.fetch_log(spark, folder), tables.communities(spark, folder))
 
 
+def reconcile_run_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts of each daily hot listing from request to landed file to serving table, and those lost on the way."""
+    return audits.reconcile_run_stages(tables.fetch_log(spark, folder), tables.post_sightings(spark, folder),
+                                       tables.landed_lines(spark, folder), tables.served_posts(spark, folder))
+
+
 def stale_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files replaced by a later attempt, which must not be read."""
     return raw_zone.stale_landing_files(tables.landed_lines(spark, folder))
@@ -465,14 +497,39 @@ def load_day(spark: SparkSession, folder: str) -> DataFrame:
     return ServingTable(spark, zones.serving).read()
 
 
-def run_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """The serving table after the daily run of the latest run date (land, curate, load)."""
+def run_daily(spark: SparkSession, folder: str, deployment: str | None = None,
+              run_date: dt.date | None = None) -> DataFrame:
+    """The serving table after the daily run of a run date (land, curate, load); by default the latest.
+
+    `deployment` is the folder whose raw, curated and serving data stay from start to start; the
+    first start finds `served_posts` as the serving table. Without one, the run gets a folder of its own.
+    """
     sightings, communities, served_path = _daily_inputs(spark, folder)
-    zones = daily.Zones(new_workspace(spark, "daily"))
-    return daily.run_daily(spark, sightings, communities, zones, latest_run_date(sightings),
+    zones = daily.Zones(deployment or new_workspace(spark, "daily"))
+    return daily.run_daily(spark, sightings, communities, zones, run_date or latest_run_date(sightings),
                            adopt_path=served_path)
 
 
+def run_chosen_days(spark: SparkSession, folder: str, run_dates: list[dt.date] | None = None) -> DataFrame:
+    """The serving table after one start per chosen run date, all against one lasting deployment.
+
+    By default the last three run dates and then the first of them again, as when a day is repaired.
+    A date without candidates fails and changes nothing; the later starts still run.
+    """
+    sightings = tables.post_sightings(spark, folder)
+    if run_dates is None:
+        last = latest_run_date(sightings)
+        run_dates = [last - dt.timedelta(days=back) for back in (2, 1, 0, 2)]
+    deployment = new_workspace(spark, "deployment")
+    ServingTable(spark, daily.Zones(deployment).serving).ensure(f"{folder.rstrip('/')}/served_posts.parquet")
+    for run_date in run_dates:
+        try:
+            run_daily(spark, folder, deployment, run_date)
+        except daily.NoCandidatesError:
+            continue
+    return ServingTable(spark, daily.Zones(deployment).serving).read()
+
+
 def restart_daily_run(spark: SparkSession, folder: str) -> DataFrame:
     """A run of the latest run date stopped after its curated write, then started again."""
     sightings, communities, served_path = _daily_inputs(spark, folder)
@@ -556,3 +613,9 @@ def stream_comment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct and top-level comments per post, kept as comments stream in."""
     return streams.stream_comment_counts(spark, f"{folder.rstrip('/')}/comment_sightings.parquet",
                                          new_workspace(spark, "stream-comments"))
+
+
+def stream_first_high_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per post, from the sighting at which it first became a high-engagement post."""
+    return streams.stream_first_high_engagement(spark, f"{folder.rstrip('/')}/post_sightings.parquet",
+                                                new_workspace(spark, "stream-alerts"))

@@ -7,11 +7,11 @@ very common words do not pile up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from threadline.functions import DELETED_AUTHOR, title_tokens
 from threadline.operators.listings import top_n_per_group
-from threadline.schemas import SERVING_COLUMNS
+from threadline.schemas import SERVING_COLUMNS, SERVING_SCHEMA, SERVING_WIDTHS
 
 
 def table_row_count(served: DataFrame) -> DataFrame:
@@ -151,3 +151,36 @@ def notebook_answers(served: DataFrame, top_words: int = 15) -> DataFrame:
         "word", F.col("occurrences").cast("double").alias("value"))
     return (volume.unionByName(correlation).unionByName(point_counts).unionByName(share)
             .unionByName(words))
+
+
+def serving_table_profile(served: DataFrame) -> DataFrame:
+    """One row per serving column: nulls, exact number of distinct values, longest value, values too long.
+
+    Every row gives one (column, value) pair per column, and equal pairs are counted together before
+    and after the shuffle, so all columns are profiled in one pass. Values over 64 characters are
+    represented by their SHA-256 digest, which keeps the shuffle small.
+    """
+    def pair(position: int, field: T.StructField) -> Column:
+        value = F.col(field.name)
+        if isinstance(field.dataType, T.DoubleType):
+            value = value + F.lit(0.0)  # minus zero equals zero
+        text = value.cast("string")
+        length = F.length(text) if field.name in SERVING_WIDTHS else F.lit(None).cast("int")
+        return F.struct(F.lit(position).alias("position"), length.alias("length"),
+                        F.when(F.length(text) > 64, F.concat(F.lit("#"), F.sha2(text, 256))).otherwise(
+                            F.concat(F.lit("="), text)).alias("value"))
+
+    fields = list(enumerate(SERVING_SCHEMA.fields, 1))
+    columns = served.sparkSession.createDataFrame(
+        [(i, f.name, SERVING_WIDTHS.get(f.name)) for i, f in fields], "position INT, column_name STRING, width INT")
+    values = served.select(F.inline(F.array(*[pair(i, f) for i, f in fields]))).groupBy("position", "value", "length").agg(
+        F.count("*").alias("rows"))
+    counts = values.join(F.broadcast(columns), "position").groupBy("position").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"), F.max("length").cast("long").alias("longest"),
+        F.sum(F.when(F.col("length") > F.col("width"), F.col("rows")).otherwise(0)).alias("too_long"))
+    zero = F.lit(0).cast("long")
+    return columns.join(counts, "position", "left").select(
+        "position", "column_name", "width", F.coalesce("nulls", zero).alias("nulls"),
+        F.coalesce("distinct_values", zero).alias("distinct_values"), "longest",
+        F.when(F.col("width").isNotNull(), F.coalesce("too_long", zero)).alias("too_long"))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from threadline.functions import utc_date
-from threadline.functions.json_lines import LINE_KINDS, with_line_kinds
+from threadline.functions.json_lines import LINE_KINDS, with_line_kinds, with_raw_fields
 from threadline.sources.raw_zone import current_landed_lines
 
 # Listings fetched per page by the source API.
@@ -106,3 +106,33 @@ def landing_manifest(landed: DataFrame, run_date: dt.date, root: str = "") -> Da
     return counted.select(
         "subreddit", F.concat(F.lit(prefix), F.col("path")).alias("uri"), F.col("path").alias("key"),
         F.lit(root).alias("root"), "record_count", F.lit(run_date.isoformat()).alias("date"))
+
+
+def reconcile_run_stages(fetch_log: DataFrame, sightings: DataFrame, landed: DataFrame, served: DataFrame) -> DataFrame:
+    """Per community and run date of a hot listing: posts requested, landed, lost between, extra, and served.
+
+    Only the highest attempt of each stage counts. The post ids of all stages meet in one grouping,
+    each row saying at which stage its id was seen.
+    """
+    keys = ["subreddit", "ds"]
+    hot = fetch_log.where("sort_by = 'hot' and status = 'ok'")
+    requested_attempt = hot.groupBy(*keys).agg(F.max("attempt").alias("requested_attempt"))
+    landed_attempt = landed.groupBy(*keys).agg(F.max("attempt").alias("landed_attempt"))
+    last_requests = hot.join(requested_attempt, keys).where("attempt = requested_attempt").select("fetch_id", *keys)
+    asked = sightings.where("id is not null").select("fetch_id", "id").join(last_requests, "fetch_id")
+    last_lines = landed.join(landed_attempt, keys).where("attempt = landed_attempt").select("line", *keys)
+    written = with_raw_fields(last_lines, "line").select(*keys, F.col("raw.id").alias("id")).where("id is not null")
+
+    def seen(rows: DataFrame, stage: str) -> DataFrame:
+        return rows.select(*keys, "id", *[F.lit(stage == s).alias(s) for s in ("asked", "written")])
+
+    posts = seen(asked, "asked").unionByName(seen(written, "written")).groupBy(*keys, "id").agg(
+        F.max("asked").alias("asked"), F.max("written").alias("written"))
+    known = served.where("id is not null").select("id", F.lit(True).alias("known")).distinct()
+    counts = posts.join(known, "id", "left").groupBy(*keys).agg(
+        F.count_if("asked").alias("requested"), F.count_if("written").alias("landed"),
+        F.count_if(F.expr("asked and not written")).alias("lost"), F.count_if(F.expr("written and not asked")).alias("extra"),
+        F.count_if(F.expr("written and known")).alias("served"))
+    return requested_attempt.join(landed_attempt, keys, "full_outer").join(counts, keys, "left").fillna(
+        0, ["requested", "landed", "lost", "extra", "served"]).select(
+        *keys, "requested_attempt", "landed_attempt", "requested", "landed", "lost", "extra", "served")

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from threadline.functions import DELETED_AUTHOR
 from threadline.operators.cleaning import latest_per_key
 from threadline.session import cut_lineage
 
 
+def is_account(author: str) -> Column:
+    """Whether a column names an account: null, empty and '[deleted]' all mean a deleted one."""
+    return F.coalesce(~F.col(author).isin("", DELETED_AUTHOR), F.lit(False))
+
+
 def comments_for_posts(comments: DataFrame, posts: DataFrame) -> DataFrame:
     """Comment rows whose post id is an id of `posts` (a semi join: repeated post ids do not multiply)."""
     ids = posts.select(F.col("id").alias("post_id")).where(F.col("post_id").isNotNull())
@@ -34,7 +39,7 @@ def comment_activity_per_post(comments: DataFrame, served: DataFrame) -> DataFra
     per_post = latest_comments(comments).groupBy("post_id").agg(
         F.countDistinct("id").alias("comments"),
         F.count_if(F.col("parent_id").isNull()).alias("top_level"),
-        F.countDistinct(F.when(F.col("author") != DELETED_AUTHOR, F.col("author"))).alias("commenters"),
+        F.countDistinct(F.when(is_account("author"), F.col("author"))).alias("commenters"),
         F.count_if(F.col("is_submitter")).alias("submitter_replies"),
         F.max("score").alias("max_comment_score"))
     joined = reported.join(per_post.withColumnRenamed("post_id", "id"), "id", "left")
@@ -103,14 +108,11 @@ def comment_thread_roots(comments: DataFrame) -> DataFrame:
 
 def author_activity(served: DataFrame, comments: DataFrame) -> DataFrame:
     """Per author: served posts, their communities and score, distinct comments and commented posts."""
-    def known(c):
-        return F.col(c).isNotNull() & (F.col(c) != "") & (F.col(c) != DELETED_AUTHOR)
-
-    posts = served.where(known("author")).groupBy("author").agg(
+    posts = served.where(is_account("author")).groupBy("author").agg(
         F.count(F.lit(1)).alias("posts"),
         F.countDistinct("subreddit").alias("communities"),
         F.sum("score").cast("long").alias("post_score"))
-    commented = comments.where((F.col("kind") == "t1") & known("author")).groupBy("author").agg(
+    commented = comments.where((F.col("kind") == "t1") & is_account("author")).groupBy("author").agg(
         F.countDistinct("id").alias("comments"),
         F.countDistinct("post_id").alias("commented_posts"))
     return posts.join(commented, "author", "full_outer").select(

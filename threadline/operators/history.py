@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from threadline.functions import engagement_ratio, end_of_day_epoch, epoch_seconds, parse_utc_text, utc_wall_clock
+from threadline.functions import (
+    end_of_day_epoch, engagement_ratio, epoch_seconds, high_engagement, parse_utc_text, utc_wall_clock)
 from threadline.operators.cleaning import latest_per_key, sighting_recency, valid_post
 from threadline.operators.analytics import title_words
 from threadline.operators.listings import ranked_listing
@@ -81,6 +82,18 @@ def daily_volume_per_community(sightings: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(ratio > 10, F.lit(False))).alias("high_engagement"))
 
 
+def community_daily_engagement(sightings: DataFrame) -> DataFrame:
+    """Per run date and community: curated posts, high-engagement posts and the mean of the known ratios.
+
+    Each run date is curated on its own, so a post seen on several days counts on each.
+    """
+    kept = latest_per_key(sightings.where(valid_post()), ["ds", "id"], sighting_recency())
+    ratio = engagement_ratio("score", "num_comments")
+    return kept.groupBy("ds", "subreddit").agg(
+        F.count("*").alias("posts"), F.count_if(high_engagement(ratio)).alias("high_engagement_posts"),
+        F.avg(ratio).alias("mean_ratio"))
+
+
 def daily_title_word_trend(sightings: DataFrame) -> DataFrame:
     """Title-word occurrences per run date and community over the curated posts of each day.
 

@@ -17,8 +17,6 @@ Zones under one root (a shared folder):
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F, types as T
@@ -41,6 +39,9 @@ from threadline.sources.raw_zone import (
 )
 from threadline.session import cut_lineage
 from threadline.sources.serving import ServingTable
+from threadline.sources.stores import exists, replace_partitions
+
+DATE_PARTS = ["year", "month", "day"]
 
 # The curated zone read as one table: curated columns plus the date partitions.
 CURATED_ZONE_SCHEMA = T.StructType(CURATED_SCHEMA.fields + [
@@ -156,49 +157,33 @@ def curate_raw(raw: DataFrame, keys: list[str], tiebreak: list[Column], processe
     return curate(raw, keys, [F.col("extracted_at")] + tiebreak, processed_date)
 
 
-def write_curated_parquet(curated: DataFrame, zones: Zones, run_date: dt.date, rebalance: bool = True) -> str:
+def write_curated_parquet(curated: DataFrame, zones: Zones, run_date: dt.date) -> str:
     """Replaces one curated day (static overwrite of its folder), partitioned by community.
 
     The rebalance hint lets adaptive execution split a large community into
     several files and merge small ones, instead of one task per community.
-    Input already grouped by community (e.g. staged by `write_curated_days`)
-    can skip it.
     """
     path = zones.curated_day(run_date)
-    rows = curated.select(*CURATED_COLUMNS)
-    if rebalance:
-        rows = rows.hint("rebalance", "subreddit")
-    rows.write.mode("overwrite").partitionBy("subreddit").parquet(path)
+    (curated.select(*CURATED_COLUMNS).hint("rebalance", "subreddit")
+     .write.mode("overwrite").partitionBy("subreddit").parquet(path))
     return path
 
 
-def write_curated_days(curated: DataFrame, zones: Zones, days: list[dt.date] | None = None,
-                       parallel_days: int = 8) -> list[dt.date]:
-    """Writes curated rows of several run dates (with `ds`), replacing each whole day.
+def write_curated_days(curated: DataFrame, zones: Zones, days: list[dt.date] | None = None) -> list[dt.date]:
+    """Writes curated rows of several run dates (with `ds`) at once, replacing each whole day.
 
-    The rows are staged once, partitioned by run date and grouped by
-    community (rebalanced, so a large community-day spans several files), in
-    a fresh folder; then each day's folder is replaced by a static overwrite
-    that copies only that day's staged partition, without another shuffle.
     With `days`, exactly those days are replaced, a day without curated rows
-    becoming empty; otherwise the days present in `curated`. Day jobs are
-    independent, so up to `parallel_days` run at once. Returns the days written.
+    becoming empty; otherwise the days present in `curated`. Returns the days written.
     """
     spark = curated.sparkSession
-    staging = f"{zones.root}/staging/curated-{uuid.uuid4().hex[:12]}"
-    (curated.select(*CURATED_COLUMNS, "ds").hint("rebalance", "ds", "subreddit")
-     .write.partitionBy("ds").parquet(staging))
-    staged = spark.read.schema(T.StructType(CURATED_SCHEMA.fields + [T.StructField("ds", T.DateType())])).parquet(
-        staging)
-    if days is None:
-        days = [r.ds for r in staged.select("ds").distinct().collect()]
-
-    def replace(day: dt.date) -> None:
-        write_curated_parquet(staged.where(F.col("ds") == F.lit(day)), zones, day, rebalance=False)
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_days, len(days)))) as pool:
-        list(pool.map(replace, days))
-    return sorted(days)
+    days = sorted(days if days is not None else [r.ds for r in curated.select("ds").distinct().collect()])
+    rows = curated.select(*CURATED_COLUMNS, *[c.alias(n) for c, n in zip(partition_parts("ds"), DATE_PARTS)])
+    replace_partitions(rows.hint("rebalance", *DATE_PARTS, "subreddit"), zones.curated, [*DATE_PARTS, "subreddit"],
+                       [zones.curated_day(day) for day in days])
+    for day in days:
+        if not exists(spark, zones.curated_day(day)):
+            write_curated_parquet(spark.createDataFrame([], CURATED_SCHEMA), zones, day)
+    return days
 
 
 def read_curated_day(spark: SparkSession, zones: Zones, run_date: dt.date) -> DataFrame:

@@ -4,7 +4,7 @@ WITH c AS (
     FROM comment_sightings WHERE kind = 't1') WHERE rn = 1),
 per_post AS (
   SELECT post_id, count(DISTINCT id) AS comments, count(*) FILTER (WHERE parent_id IS NULL) AS top_level,
-         count(DISTINCT author) FILTER (WHERE author <> '[deleted]') AS commenters,
+         count(DISTINCT author) FILTER (WHERE author NOT IN ('', '[deleted]')) AS commenters,
          count(*) FILTER (WHERE is_submitter) AS submitter_replies, max(score) AS max_comment_score
   FROM c GROUP BY post_id),
 served AS (
