@@ -81,3 +81,9 @@ def test_top_k_equals_brute_force_with_ties(spark):
                               range_rows=64, block_rows=8, query_rows=2)
     assert sorted(map(tuple, found.where("vec_id < 900 and query_id < 900").collect())) == expected
     assert top_vectors.top_k(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_an_empty_vector_meets_only_empty_vectors(spark):
+    table = spark.createDataFrame([(0, []), (1, []), (50, [0.5]), (51, [0.25]), (2, None)], "vec_id long, embedding array<double>")
+    found = top_vectors.top_k(table, F.col("vec_id") % 50 == 0).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 0), (50, 1, 51, 128 * 64)]

@@ -64,7 +64,6 @@ def test_token_files_give_back_the_ids_in_order(spark, docs, empty, scratch):
 
     file = tokenizer("word_bpe_49k.json")
     full = Tokenizer.from_file(file)
-    full.encode_special_tokens = True
     for name, table, rows in (("docs", docs, ODD), ("empty", empty, [])):
         token_files.tokenized(table, file, 1).write.parquet(f"{scratch}/{name}-tokens")
         tokens = spark.read.parquet(f"{scratch}/{name}-tokens")
@@ -77,6 +76,20 @@ def test_token_files_give_back_the_ids_in_order(spark, docs, empty, scratch):
         assert [r.doc_id or 0 for r in found] == sorted(r.doc_id or 0 for r in found)
 
 
+def test_special_tokens_in_a_text_get_their_own_ids(spark):
+    table = spark.createDataFrame([(1, "a <|endoftext|>b<|startoftext|>")], "doc_id long, text string")
+    row = token_files.tokenized(table, tokenizer("word_bpe_49k.json"), 1).first()
+    assert {49406, 49407} <= set(np.frombuffer(row.ids, "<u2").tolist())
+
+
+def test_seventy_languages_are_told_apart(spark):
+    """Every made-up language has letters of its own."""
+    rows = [(i, f"{chr(0x4E00 + 9 * i)}{chr(0x4E01 + 9 * i)}{chr(0x4E02 + 9 * i)} " * 5, f"lang{i}") for i in range(70)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identified(table, language.fit(table)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {i: lang for i, _, lang in rows}
+
+
 def test_packed_numbers_of_every_length():
     for n in range(9):
         values = np.array([0, 255, 256, 65535, 65536, 1 << 24, 2 ** 32 - 1, 7][:n], dtype=np.uint32)
@@ -182,7 +195,8 @@ def test_spelling_is_learned_from_texts_without_labels(spark):
     # "vizzik" is an invented word that no labelled text holds.
     texts = spark.createDataFrame([("Vizzik, bela vizzik!",)] * 50 + [(None,), ("",)], "text string")
     model = toxicity.fit(labelled(spark), texts)
-    assert model["threes"]["zik"] == 100 and model["threes"]["  b"] == 50 and "gru" not in model["threes"]
+    counted = [model["counts"][toxicity.slot(gram)] for gram in ("zik", "  b", "gru")]
+    assert counted == [100, 50, 0]
     assert toxicity.restore("v1zz1k", model) == "vizzik" and model["lexicon"].keys() >= {"grum"}
 
 

@@ -59,8 +59,8 @@ def fit(labelled: DataFrame, min_rate: float = 1e-5, min_share: float = 0.4) ->
     """Filters for the languages in rows of (text, lang); null texts and languages are left out.
 
     A language holds the n-grams that make up at least `min_rate` of its text
-    and are at least `min_share` times as common in it as anywhere else. At
-    most 64 languages fit.
+    and are at least `min_share` times as common in it as anywhere else. A slot
+    holds as many mask words as the languages need.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()
@@ -76,22 +76,21 @@ def fit(labelled: DataFrame, min_rate: float = 1e-5, min_share: float = 0.4) ->
         F.sum("n").alias("n")).cache()
     totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals, key=lambda x: (-totals[x], x))
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; a slot holds 64")
     if not languages:
-        return {"languages": [], "filter": np.zeros(2, dtype=np.uint8)}
+        return {"languages": [], "filter": np.zeros((2, 1), dtype=np.uint8)}
     size = F.element_at(F.create_map(*[F.lit(x) for pair in totals.items() for x in pair]), F.col("lang"))
     rated = counts.withColumn("rate", F.col("n") / size).where(F.col("rate") >= min_rate)
     best = F.max("rate").over(Window.partitionBy("gram"))
     kept = rated.withColumn("best", best).where(F.col("rate") >= min_share * F.col("best")).select(
         "gram", "lang").toPandas()
     counts.unpersist()
-    width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(t).bits >= len(languages))
+    width = next((t for t in (np.uint8, np.uint16, np.uint32) if np.iinfo(t).bits >= len(languages)), np.uint64)
+    size = np.iinfo(width).bits
     bits = max(10, int(len(kept) * 8).bit_length())
-    table = np.zeros(1 << bits, dtype=width)
+    table = np.zeros((1 << bits, -(-len(languages) // size)), dtype=width)
     for i, lang in enumerate(languages):
         for at in slots(kept.gram[kept.lang == lang].to_numpy(np.int64).view(np.uint64), bits):
-            table[at] |= width(1 << i)
+            table[at, i // size] |= width(1 << i % size)
     return {"languages": languages, "filter": table}
 
 
@@ -100,15 +99,17 @@ def shares(texts: pa.Array, model: dict, letters: np.ndarray) -> tuple[np.ndarra
     table, languages = model["filter"], model["languages"]
     keys, starts, counts = grams(texts, letters)
     bits = len(table).bit_length() - 1
-    found = np.full(len(keys) + 1, np.iinfo(table.dtype).max, dtype=table.dtype)
+    size = np.iinfo(table.dtype).bits
+    found = np.full((len(keys) + 1, table.shape[1]), np.iinfo(table.dtype).max, dtype=table.dtype)
     found[-1] = 0
     for at in slots(keys, bits):
         found[:-1] &= table[at]
     out = np.zeros((len(counts), len(languages)))
     for i in range(len(languages)):
-        has = (found >> table.dtype.type(i)) & table.dtype.type(1)
+        word, bit, one = i // size, table.dtype.type(i % size), table.dtype.type(1)
+        has = (found[:, word] >> bit) & one
         hits = np.where(counts > 0, np.add.reduceat(has.astype(np.int64), starts), 0)
-        chance = float(((table >> table.dtype.type(i)) & table.dtype.type(1)).mean()) ** PROBES
+        chance = float(((table[:, word] >> bit) & one).mean()) ** PROBES
         out[:, i] = np.maximum(0, (hits / np.maximum(counts, 1) - chance) / (1 - chance))
     return out, counts
 

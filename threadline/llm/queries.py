@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..session import new_workspace
 from ..sources.tables import read_table
@@ -115,11 +115,12 @@ def mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:
-    """The language of every document, learned from 20,000 others at most."""
+    """The language of every document, learned from at most 5,000 others of each language."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
-    chosen = docs.where(~held_out(4, 2)).where("lang is not null and text is not null").select(
-        "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(20_000).distinct()
-    model = language.fit(docs.join(F.broadcast(chosen), "doc_id"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = docs.where(~held_out(4, 2)).where("lang is not null and text is not null").select("doc_id", "lang").withColumn(
+        "place", place).where("place <= 5000").select("doc_id").distinct()
+    model = language.fit(docs.join(chosen, "doc_id"))
     return language.identified(docs, model).select(
         "doc_id", F.coalesce(held_out(4, 2), F.lit(False)).alias("held_out"), "lang_pred", "score")
 

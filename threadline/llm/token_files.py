@@ -66,7 +66,6 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.full = Tokenizer.from_file(file)
-        self.full.encode_special_tokens = True
         latin = [chr(c) for c in range(0x250) if chr(c).isalpha() and len(chr(c).lower()) == 1]
         # What the model sees of each letter: its lower-case form, spelled in bytes.
         self.spelled = {ord(c): self.full.pre_tokenizer.pre_tokenize_str(c.lower())[0][0] for c in latin}
@@ -103,7 +102,8 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, id_column: str
 
     The tokenizer must ignore case, drop white space and split words from
     punctuation, as lower-case word tokenizers do; each distinct piece between
-    spaces is then encoded once. Null texts count as empty.
+    spaces is then encoded once. Null texts count as empty. A special token that is
+    spelled out in a text gets its own id, as the library does by default.
     """
     # A broadcast value lives as long as the Python worker, so the cache serves all its tasks.
     state = docs.sparkSession.sparkContext.broadcast({"cache": {}})

@@ -23,7 +23,7 @@ def matrix(column: pa.ChunkedArray, rows: int) -> np.ndarray:
 def best(ids: np.ndarray, values: np.ndarray, query_id: int, query: np.ndarray, bounds: np.ndarray,
          block_rows: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the k best vectors for one query, ties to the smaller id."""
-    top_ids, top = ids[:0], values[:0, 0]
+    top_ids, top = ids[:0], np.zeros(0, dtype=values.dtype)
     for block in np.argsort(-bounds, kind="stable"):
         if len(top) == k and bounds[block] < top[-1]:
             break

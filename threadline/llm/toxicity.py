@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -35,6 +36,8 @@ SPACED_RUN = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!])(?:([ .*_-])(?:[^\W_]|[@$!]
 REPEATED = re.compile(r"([^\W\d_])\1\1")
 LEET_WORD = re.compile("[" + re.escape("".join(LEET)) + "]")
 LETTER = re.compile(r"[^\W\d_]")
+#: Size of the table of letter counts, a power of two. It takes 8 MB.
+SLOTS = 1 << 20
 
 
 def lattice(stretch: str) -> list[list[tuple[str, float]]]:
@@ -57,10 +60,16 @@ def lattice(stretch: str) -> list[list[tuple[str, float]]]:
 
 def decode(stretch: str, model: dict) -> str:
     """The cheapest path through the lattice of a disguised stretch."""
-    threes, twos, size = model["threes"], model["twos"], model["letters"]
+    counts, size, costs = model["counts"], model["letters"], model["costs"]
 
     def cost(context: str, char: str) -> float:
-        return math.log((twos.get(context, 0) + size) / (threes.get(context + char, 0) + 0.1))
+        gram = context + char
+        found = costs.get(gram)
+        if found is None:
+            if len(costs) > 200_000:
+                costs.clear()
+            found = costs[gram] = math.log((counts[slot(context)] + size) / (counts[slot(gram)] + 0.1))
+        return found
 
     paths: dict[str, tuple[float, tuple | None, str]] = {"  ": (0.0, None, "")}
     for readings in [*lattice(stretch), [(" ", 0.0)]]:
@@ -113,11 +122,9 @@ def beginnings(word: str) -> list[str]:
     return [closed[:n] for n in range(4, min(8, len(closed)) + 1)]
 
 
-def language_model(threes: dict[str, int]) -> dict:
-    twos: Counter = Counter()
-    for gram, n in threes.items():
-        twos[gram[:2]] += n
-    return {"threes": threes, "twos": dict(twos), "letters": max(1, len({g[2] for g in threes})) * 0.1}
+def slot(gram: str) -> int:
+    """The place of two or three letters in the table of counts."""
+    return xxhash.xxh64_intdigest(gram.encode(), seed=42) % SLOTS
 
 
 def texts_with_runs_joined(texts: pa.Array, model: dict) -> pa.Array:
@@ -145,10 +152,12 @@ def evidence(texts: pa.Array, model: dict, cache: dict) -> np.ndarray:
     return np.bincount(pairs[:, 0], weights[pairs[:, 1]], minlength=len(places)).astype(float)
 
 
-def trigram_counts(texts: DataFrame) -> dict[str, int]:
-    """How often three letters follow each other in the words of all `texts`, single cases left out.
+def language_model(texts: DataFrame) -> dict:
+    """How often letters follow each other in the words of all `texts`, in a table of `SLOTS` counts.
 
-    A word counts with two spaces before it and one behind it.
+    A word counts with two spaces before it and one behind it. Three letters, and the two that they
+    begin with, share the slots of one table by their hashes, so the model has the same size
+    whatever the scripts of the texts, and rare letters count as well.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,8 +189,15 @@ def trigram_counts(texts: DataFrame) -> dict[str, int]:
         spell()
         yield counted()
 
-    found = texts.select("text").where("text is not null").mapInArrow(count, "gram string, n long")
-    return {r.gram: r.n for r in found.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1").collect()}
+    found = texts.select("text").where("text is not null").mapInArrow(count, "gram string, n long").groupBy("gram").agg(
+        F.sum("n").alias("n"))
+    place = F.xxhash64
+    slots = F.array(place("gram").bitwiseAND(SLOTS - 1), place(F.substring("gram", 1, 2)).bitwiseAND(SLOTS - 1),
+                    place(F.substring("gram", 3, 1)).bitwiseAND(4095) + SLOTS)
+    rows = found.select(F.explode(slots).alias("slot"), "n").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(SLOTS + 4096, dtype=np.int64)
+    counts[rows.slot.to_numpy(np.int64)] = rows.n.to_numpy(np.int64)
+    return {"counts": counts[:SLOTS], "letters": max(1, np.count_nonzero(counts[SLOTS:])) * 0.1, "costs": {}}
 
 
 def fit(labelled: DataFrame, texts: DataFrame | None = None, max_rows: int = 20_000, min_documents: int = 5,
@@ -221,7 +237,7 @@ def fit(labelled: DataFrame, texts: DataFrame | None = None, max_rows: int = 20_
     kept = counts.withColumn("odds", odds).where(
         (F.col("toxic") >= min_documents) & (F.col("odds") >= min_odds)
         & (F.col("toxic") - chance >= min_deviation * F.sqrt(chance))).collect()
-    model = language_model(trigram_counts(rows.where("not held") if texts is None else texts))
+    model = language_model(rows.where("not held") if texts is None else texts)
     model["lexicon"] = {r.gram: math.log(r.odds) for r in kept}
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
