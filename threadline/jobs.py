@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from threadline.functions import end_of_day_epoch
 from threadline.operators import analytics, audits, cleaning, comments, history, listings, network, sketches, upsert
 from threadline.plans import daily, discussion
-from threadline.session import new_workspace
+from threadline.session import cut_lineage, new_workspace
 from threadline.sources import raw_zone, tables
 from threadline.sources.serving import ServingTable
 from threadline.streaming import flows as streams
@@ -311,6 +311,27 @@ def served_staleness(spark: SparkSession, folder: str) -> DataFrame:
     return history.served_staleness(tables.served_posts(spark, folder), tables.post_sightings(spark, folder))
 
 
+def predict_high_engagement(spark: SparkSession, folder: str, cut: dt.date | None = None,
+                            model_folder: str | None = None) -> DataFrame:
+    """Probability, from its first sighting, that a post will end as a high-engagement post.
+
+    Learns from the sightings before `cut`, by default 14 days before the latest run date. The model
+    and its ranking quality on the predicted posts are saved in `model_folder` for later runs.
+    """
+    from threadline.operators import prediction  # the only job that needs Spark's machine learning
+
+    sightings = tables.post_sightings(spark, folder)
+    day = cut or latest_run_date(sightings) - dt.timedelta(days=14)
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    work = model_folder or new_workspace(spark, "engagement-model")
+    model = prediction.train(sightings, start, f"{work}/model")
+    predicted = cut_lineage(prediction.predict_high_engagement(sightings, model, start))
+    if predicted.select("became_high").distinct().count() == 2:
+        quality = spark.createDataFrame([(day, prediction.ranking_quality(predicted))], "cut date, ranking_quality double")
+        quality.write.mode("overwrite").json(f"{work}/quality")
+    return predicted
+
+
 # -- comments -------------------------------------------------------------------
 
 def comment_activity_per_post(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, functions as F
 
 from threadline.operators.cleaning import latest_per_key
@@ -22,36 +24,42 @@ def replies(comments: DataFrame, served: DataFrame) -> DataFrame:
         to_posts.select(F.col("author").alias("source"), "target")).where("source != target").distinct()
 
 
-def account_influence(comments: DataFrame, served: DataFrame, damping: float = 0.85, accuracy: float = 2e-4,
-                      max_steps: int = 200) -> DataFrame:
+def account_influence(comments: DataFrame, served: DataFrame, damping: float = 0.85, accuracy: float = 3e-4,
+                      steps: int = 6, max_blocks: int = 20) -> DataFrame:
     """(account, repliers, influence) of every account that replied or was replied to.
 
     An account's influence is a small equal share plus what its repliers pass on, each dividing
     its own among those it replied to. What accounts without replies hold is spread over all,
     which only scales the result, so the sums leave it out and are scaled to 1 at the end.
 
-    Step by step, every account receives what arrives over paths one reply longer. Once all
-    amounts shrink by a factor r from one step to the next, what is still to come is at most
-    r / (1 - r) of the last amount, and the steps end when that is a small part of each sum.
+    Step by step, every account receives what arrives over paths one reply longer. Several steps
+    make a block, which is one Spark job and also evens out replies back and forth. Once all
+    accounts receive less by a factor r from one block to the next, what is still to come is at most
+    r / (1 - r) of the last block, and the work ends when that is a small part of each sum.
     """
     pairs = cut_lineage(replies(comments, served))
-    shares = pairs.join(pairs.groupBy("source").agg((F.lit(damping) / F.count("*")).alias("share")), "source")
-    shares = cut_lineage(shares)
+    shares = cut_lineage(pairs.join(pairs.groupBy("source").agg((F.lit(damping) / F.count("*")).alias("share")), "source"))
     received = pairs.groupBy(F.col("target").alias("account")).agg(F.count("*").alias("repliers"))
-    accounts = pairs.select(F.col("source").alias("account")).unionByName(
-        pairs.select(F.col("target").alias("account"))).distinct().join(received, "account", "left").fillna(0)
-    state = cut_lineage(accounts.withColumns({"total": F.lit(1.0), "last": F.lit(1.0)}))
-    for _ in range(max_steps):
-        arriving = shares.join(state.where("last > 0").select(F.col("account").alias("source"), "last"), "source").groupBy(
-            F.col("target").alias("account")).agg(F.sum(F.col("last") * F.col("share")).alias("next"))
+    accounts = pairs.select(F.explode(F.array("source", "target")).alias("account")).distinct()
+    state = cut_lineage(accounts.join(received, "account", "left").fillna(0).withColumns(
+        {"total": F.lit(1.0), "last": F.lit(1.0), "block": F.lit(None).cast("double")}))
+    for _ in range(max_blocks):
+        last, arrived = state.select("account", "last"), []
+        for step in range(1, steps + 1):
+            last = shares.join(last.withColumnRenamed("account", "source"), "source").groupBy(
+                F.col("target").alias("account")).agg(F.sum(F.col("last") * F.col("share")).alias("last"))
+            arrived.append(last.withColumn("final", F.lit(step == steps)))
+        sums = reduce(DataFrame.unionAll, arrived).groupBy("account").agg(
+            F.sum("last").alias("new"), F.sum(F.when(F.col("final"), F.col("last"))).alias("next"))
         seen = Observation()
-        moved = state.join(arriving, "account", "left").fillna(0.0, "next")
-        state = cut_lineage(moved.observe(
-            seen, F.max(F.try_divide("next", "last")).alias("factor"),
-            F.max(F.col("next") / (F.col("total") + F.col("next"))).alias("part")).select(
-            "account", "repliers", (F.col("total") + F.col("next")).alias("total"), F.col("next").alias("last")))
-        factor, part = seen.get["factor"] or 0.0, seen.get["part"] or 0.0
-        if part == 0 or factor < 1 and part * factor / (1 - factor) < accuracy:
+        state = cut_lineage(state.join(sums, "account", "left").fillna(0.0, ["new", "next"]).observe(
+            seen, F.max("next").alias("next"), F.max(F.try_divide("new", "block")).alias("factor"),
+            F.max(F.col("new") / (F.col("total") + F.col("new"))).alias("part")).select(
+            "account", "repliers", (F.col("total") + F.col("new")).alias("total"), F.col("next").alias("last"),
+            F.col("new").alias("block")))
+        found = seen.get
+        factor = found["factor"]
+        if not found["next"] or factor is not None and factor < 1 and found["part"] * factor / (1 - factor) < accuracy:
             break
     whole = state.agg(F.sum("total")).first()[0]
     return state.select("account", "repliers", (F.col("total") / F.lit(whole)).alias("influence"))
