@@ -73,16 +73,19 @@ def encode_pieces(texts: pa.Array, encode, cache: dict, dtype=np.uint32,
     """Token ids of every text, encoding each distinct space-free piece once.
 
     `encode` maps a list of pieces to their ids as bytes of `dtype`; `cache`
-    keeps them from batch to batch and is emptied when it would pass `limit`
-    entries. Returns the flat ids and the number of ids per text.
+    keeps those of up to 64 characters from batch to batch, which bounds its
+    size, and is emptied when it would pass `limit` entries. Returns the flat ids and the number of ids per text.
     """
     pieces, at, places = distinct_pieces(texts)
-    missing = [p for p in pieces if p not in cache]
-    new = dict(zip(missing, encode(missing), strict=True))
-    coded = [new[p] if p in new else cache[p] for p in pieces]
-    if len(cache) + len(new) > limit:
-        cache.clear()
-    cache.update(new)
+    coded = list(map(cache.get, pieces))
+    missing = [i for i, ids in enumerate(coded) if ids is None]
+    if missing:
+        if len(cache) + len(missing) > limit:
+            cache.clear()
+        for i, ids in zip(missing, encode([pieces[i] for i in missing]), strict=True):
+            coded[i] = ids
+            if len(pieces[i]) <= 64:
+                cache[pieces[i]] = ids
     sizes = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded)) // np.dtype(dtype).itemsize
     lengths = sizes[at]
     per_text = np.diff(offsets(lengths)[offsets(places)])
