@@ -14,8 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from threadline.functions import end_of_day_epoch
-from threadline.operators import analytics, audits, cleaning, comments, history, listings, network, sketches, upsert
+from threadline.operators import (
+    analytics, audits, cleaning, comments, history, listings, network, raw_schema, retention, sketches, threads, upsert)
 from threadline.plans import daily, discussion
+from threadline.plans.history import PostHistory
 from threadline.session import cut_lineage, new_workspace
 from threadline.sources import raw_zone, tables
 from threadline.sources.serving import ServingTable
@@ -355,6 +357,16 @@ def account_influence(spark: SparkSession, folder: str) -> DataFrame:
     return network.account_influence(tables.comment_sightings(spark, folder), tables.served_posts(spark, folder))
 
 
+def newcomer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the accounts that joined a community in a week are active there in later weeks."""
+    return retention.newcomer_retention(tables.served_posts(spark, folder), tables.comment_sightings(spark, folder))
+
+
+def lay_out_discussions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post's comments in reading order, each reply below its parent."""
+    return threads.lay_out_discussions(tables.comment_sightings(spark, folder))
+
+
 def community_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of communities that share active accounts."""
     return network.community_overlap(tables.served_posts(spark, folder), tables.comment_sightings(spark, folder))
@@ -410,6 +422,11 @@ def landed_line_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.landed_line_audit(tables.landed_lines(spark, folder))
 
 
+def discover_raw_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields and JSON types that the current landed files hold, and since when."""
+    return raw_schema.discover_raw_schema(raw_zone.current_landed_lines(tables.landed_lines(spark, folder)))
+
+
 def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Location and record count of each current, non-empty landed file of the latest run date."""
     landed = tables.landed_lines(spark, folder)
@@ -581,6 +598,15 @@ def backfill_serving(spark: SparkSession, folder: str) -> DataFrame:
     return daily.backfill_serving(spark, sightings, communities, zones, first, last, adopt_path=served_path)
 
 
+def keep_post_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post's history as periods of unchanged state, loaded one run date after the other."""
+    sightings = tables.post_sightings(spark, folder)
+    kept = PostHistory(spark, new_workspace(spark, "history"), sightings)
+    for (run_date,) in sightings.select("ds").distinct().orderBy("ds").collect():
+        kept.load(sightings.where(F.col("ds") == F.lit(run_date)))
+    return kept.periods()
+
+
 # -- approximate answers ------------------------------------------------------------
 
 def approx_distinct_authors_per_community(spark: SparkSession, folder: str) -> DataFrame:
