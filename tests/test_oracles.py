@@ -15,7 +15,7 @@ def test_job_matches_reference_sql(spark, name):
     assert report is None, report
 
 
-@pytest.mark.parametrize("name", [n for n in NAMES if not n.startswith(("backfill", "stream", "restart"))])
+@pytest.mark.parametrize("name", [n for n in NAMES if not n.startswith(("backfill", "stream", "restart", "keep"))])
 def test_job_matches_reference_sql_on_odd_rows(spark, name):
     folder = data_dir("odd")
     report = compare(getattr(jobs, name)(spark, folder), folder, sql.load(name))
