@@ -4,7 +4,9 @@ Tokens are summed per cell, a cell being one combination of source, language
 and topic (or whatever columns are given). Iterative proportional fitting then
 scales the cells to the target share of each source, each language and each
 topic in turn until all of them hold. What a cell gained, relative to the cell
-that gained most, is the probability with which its documents are drawn.
+that gained most, is the probability with which its documents are drawn. Where
+that would leave too few tokens, because a rare value should hold more than it
+has, the cells that gained most give all they have and the others give more.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..session import cut_lineage
+from .columns import free_name
 
 #: Cell tables up to this many rows are sent to every task; larger ones are joined by shuffling.
 BROADCAST_CELLS = 100_000
@@ -82,27 +85,45 @@ def raked(cells: DataFrame, exponent: float, targets: list[dict], tolerance: flo
     return cells.select("cell", "tokens", "weight")
 
 
+def drawing_rates(cells: DataFrame, least: float) -> DataFrame:
+    """(cell, rate) of cells with `tokens` and `weight`: the rate is the gain over a common scale, at most 1.
+
+    The scale is the largest gain, or the largest scale that still keeps the share `least` of all
+    tokens, if that is smaller. With the k cells of most gain kept whole, the others keep their weight over the
+    scale; what is really kept is the least of these sums over all k, so the scale sought is the
+    least of those that each k allows.
+    """
+    gain = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens"))
+    everything = Window.partitionBy()
+    before = everything.orderBy(F.desc_nulls_last("gain"), "cell").rowsBetween(Window.unboundedPreceding, -1)
+    whole, rest = F.coalesce(F.sum("tokens").over(before), F.lit(0)), F.coalesce(F.sum("weight").over(before), F.lit(0.0))
+    wanted = F.sum("tokens").over(everything) * F.lit(least) - whole
+    allowed = F.when((wanted > 0) & (F.col("gain") > 0), (F.sum("weight").over(everything) - rest) / wanted)
+    cells = cells.withColumn("gain", gain).withColumn("allowed", allowed)
+    scale = F.least(F.max("gain").over(everything), F.min("allowed").over(everything))
+    return cells.select("cell", F.coalesce(F.least(F.col("gain") / scale, F.lit(1.0)), F.lit(1.0)).alias("rate"))
+
+
 def with_probability(docs: DataFrame, dimensions: dict[str, Column], tokens: Column,
-                     exponent: float = 0.9, targets: dict[str, dict] | None = None) -> DataFrame:
+                     exponent: float = 0.9, targets: dict[str, dict] | None = None, least: float = 0.1,
+                     name: str = "probability") -> DataFrame:
     """All columns of `docs` and `probability`, that of drawing the document, between 0 and 1.
 
     `dimensions` names at least two columns or expressions to balance; null is
     a value like any other. `targets` holds the wanted shares of tokens by
     dimension and value, such as {"source": {"forum": 0.1}}; the other values
     divide the rest by their own shares to the power of `exponent`. Cells without a token keep all their documents.
-    A column that is called probability already is replaced.
+    At least the share `least` of all tokens is expected to be drawn, so one rare value cannot empty the corpus.
+    The new column is called `name`; a column that has this name already is replaced.
     """
     key = F.struct(*[column.alias(f"d{i}") for i, column in enumerate(dimensions.values())])
     cells = raked(docs.select(key.alias("cell"), tokens.alias("tokens")).groupBy("cell").agg(
         F.sum("tokens").alias("tokens")), exponent, [(targets or {}).get(name, {}) for name in dimensions])
-    gain = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens"))
-    rates = cut_lineage(cells.select(
-        F.col("cell").alias("mixing_cell"),
-        F.coalesce(gain / F.max(gain).over(Window.partitionBy()), F.lit(1.0)).alias("probability")))
+    cell = free_name(docs, "mixing_cell")
+    rates = cut_lineage(drawing_rates(cells, least).select(F.col("cell").alias(cell), F.col("rate").alias(name)))
     if rates.count() <= BROADCAST_CELLS:
         rates = F.broadcast(rates)
-    return docs.drop("probability", "mixing_cell").withColumn("mixing_cell", key).join(
-        rates, "mixing_cell").drop("mixing_cell")
+    return docs.withColumn(cell, key).drop(name).join(rates, cell).drop(cell)
 
 
 def drawn(probability: Column, *identity: str, seed: int = 42) -> Column:

@@ -95,7 +95,7 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 MIXTURE = {"source": {"src0": 0.05}, "lang": {"en": 0.5}, "topic": {"prose": 0.8}}
 
 
-def with_mixing_probability(docs: DataFrame) -> DataFrame:
+def with_mixing_probability(docs: DataFrame, name: str = "probability") -> DataFrame:
     """Documents with the probability that brings source, language and topic to their shares in `MIXTURE`.
 
     The documents name no topic, so the form of a text stands in for it.
@@ -103,7 +103,7 @@ def with_mixing_probability(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     return mixing.with_probability(docs, {
         "source": F.col("source"), "lang": F.col("lang"), "topic": mixing.text_form(text)},
-        mixing.token_count(text), targets=MIXTURE)
+        mixing.token_count(text), targets=MIXTURE, name=name)
 
 
 def mixture(spark: SparkSession, folder: str) -> DataFrame:

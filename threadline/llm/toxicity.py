@@ -262,23 +262,23 @@ def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def scored(docs: DataFrame, model: dict, text_column: str = "text") -> DataFrame:
+def scored(docs: DataFrame, model: dict, text_column: str = "text", name: str = "toxicity") -> DataFrame:
     """All columns of `docs` and `toxicity`, a score from 0 to 1.
 
-    Null and empty texts get the score of a text without evidence. A column
-    that is called toxicity already is replaced.
+    Null and empty texts get the score of a text without evidence. The new column
+    is called `name`; a column that has this name already is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"model": model, "cache": {}})
-    docs = docs.drop("toxicity")
+    docs = docs.drop(name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted, cache = shared.value["model"], shared.value["cache"]
         for batch in text_slices(batches, text_column):
             x = np.log1p(evidence(batch.column(text_column), fitted, cache))
             score = 1 / (1 + np.exp(-(fitted["slope"] * x + fitted["level"])))
-            yield batch.append_column("toxicity", pa.array(score))
+            yield batch.append_column(name, pa.array(score))
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("toxicity", DoubleType())]))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
