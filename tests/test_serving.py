@@ -64,6 +64,28 @@ def test_repeating_an_older_load_adds_no_row_without_an_id(spark, scratch):
     assert pairs(table.read()) == [(f"p{day}", day) for day in days] + [(None, day) for day in days]
 
 
+def test_a_small_load_leaves_the_files_of_a_large_table(spark, scratch):
+    """Loads that only add their batch give the same table as sequential upserts, also when runs are repeated."""
+    table = ServingTable(spark, f"{scratch}/serving", small_table=0)
+    rows_of(spark, [(f"p{i}", i) for i in range(3000)] + [(None, -1)]).write.parquet(f"{scratch}/existing")
+    table.ensure(adopt_path=f"{scratch}/existing")
+    table.upsert(rows_of(spark, [("p0", 10), (None, 1)]), run_key="day1")
+    files = set(table.read().inputFiles())
+    expected = {f"p{i}": i for i in range(3000)} | {"p0": 10}
+    loads = [("day2", [("p1", 20), ("new", 21), (None, 2)]), ("day3", [("p1", 30), ("p0", 31)]), ("day2", [("new", 40)])]
+    for key, batch in loads:
+        table.upsert(rows_of(spark, batch), run_key=key)
+        expected |= {id_: score for id_, score in batch if id_}
+    assert files < set(table.read().inputFiles())
+    # The repeated day 2 brought no row without an id, so its earlier one is gone.
+    assert pairs(table.read()) == sorted(expected.items()) + [(None, -1), (None, 1)]
+    ids = spark.createDataFrame([("p1",), ("new",), ("p7",)], "id string")
+    assert pairs(table.read(ids)) == [("new", 40), ("p1", 30), ("p7", 7)]
+    table.register()
+    assert pairs(table.read()) == sorted(expected.items()) + [(None, -1), (None, 1)]
+    assert not files & set(table.read().inputFiles())
+
+
 def test_a_new_table_declares_its_widths_and_refuses_longer_values(spark, scratch):
     table = ServingTable(spark, f"{scratch}/serving")
     table.ensure()
