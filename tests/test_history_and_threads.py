@@ -138,6 +138,29 @@ def test_late_sightings_split_stored_periods_in_any_order_of_loads(spark, scratc
         assert found.columns == ["id", "valid_from", "valid_to", "subreddit", *STATE]
 
 
+def test_a_load_stores_only_its_own_posts_anew(spark, scratch):
+    schema = tables.post_sightings(spark, data_dir("sf0.001")).schema
+
+    def sightings(posts, hour, score):
+        """Made-up sightings of numbered posts; fields that are not named stay null."""
+        values = {"subreddit": "X", "fetched_at": AT + dt.timedelta(hours=hour), "ds": AT.date(), "fetch_id": hour, "listing_rank": 1}
+        return spark.createDataFrame([tuple((values | {"id": f"p{i}", "score": score}).get(name) for name in schema.names)
+                                      for i in posts], schema)
+
+    kept = PostHistory(spark, scratch, spark.createDataFrame([], schema))
+    kept.table.small_table = 0
+    kept.load(sightings(range(3000), 5, 1))
+    kept.load(sightings(range(3000), 6, 1))
+    files = set(kept.table.read().inputFiles())
+    kept.load(sightings([7], 8, 2))
+    kept.load(sightings([7], 2, 3))  # older than all that is stored
+    assert files < set(kept.table.read().inputFiles())
+    found = kept.periods().orderBy("id", "valid_from")
+    assert [(r.score, r.valid_from.hour, r.valid_to and r.valid_to.hour) for r in found.where("id = 'p7'").collect()] == [
+        (3, 2, 5), (1, 5, 8), (2, 8, None)]
+    assert found.count() == 3002
+
+
 # -- new landings -----------------------------------------------------------------------
 
 def test_only_days_with_new_files_are_processed(spark, scratch, monkeypatch):

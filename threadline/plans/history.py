@@ -14,6 +14,9 @@ from threadline.sources.serving import StoredTable
 
 STATE = [c for c in SIGHTING_COLUMNS if c not in ("id", "subreddit", *SIGHTING_CONTEXT_COLUMNS)]
 
+# Up to so many posts, a load's ids are sent to every task, and the stored history is not shuffled to find them.
+FEW_POSTS = 2_000_000
+
 
 def seen_states(sightings: DataFrame) -> DataFrame:
     """Sightings of known posts in the shape of the stored table, each with its whole state."""
@@ -25,8 +28,8 @@ def seen_states(sightings: DataFrame) -> DataFrame:
 def with_periods(seen: DataFrame) -> DataFrame:
     """One row per post and fetch time; the first of each period keeps its state and gets the period's end.
 
-    Copies and rows of equal time are reduced before the shuffle. So a post has at most one row per
-    fetch time here, and the windows stream over them.
+    The rows lie together by post, so nothing here is shuffled. A post has at most one row per fetch
+    time after the first step, and the windows stream over them.
     """
     moments = seen.groupBy("id", "fetched_at").agg(F.max_by(
         F.struct("fetch_id", "listing_rank", "subreddit", "state"),
@@ -49,13 +52,20 @@ class PostHistory:
         self.table.ensure()
 
     def load(self, sightings: DataFrame) -> None:
-        """Adds sightings of any age and publishes the corrected history at once; a repeat changes nothing."""
-        batch, stored = seen_states(sightings), self.table.read()
-        ids = batch.select("id").distinct()
+        """Adds sightings of any age and publishes the corrected history at once; a repeat changes nothing.
+
+        Only the posts of the load are read back and stored anew.
+        """
+        batch = seen_states(sightings)
+        ids = batch.select("id").distinct().persist()
+        stored = self.table.read(F.broadcast(ids) if ids.count() <= FEW_POSTS else ids)
+        # The stored rows and the new ones are brought together by post once, before states are filled in.
+        rows = stored.withColumn("stored", F.lit(True)).unionByName(batch.withColumn("stored", F.lit(False))).repartition("id")
         so_far = Window.partitionBy("id").orderBy("fetched_at")
-        touched = stored.join(ids, "id", "left_semi").withColumn("state", F.last("state", ignorenulls=True).over(so_far))
-        rows = stored.join(ids, "id", "left_anti").unionByName(with_periods(touched.unionByName(batch)))
-        self.table.replace(rows, run_key=F.lit("history"))
+        last = F.last(F.when(F.col("stored"), F.col("state")), ignorenulls=True).over(so_far)
+        filled = rows.withColumn("state", F.when(F.col("stored"), last).otherwise(F.col("state"))).drop("stored")
+        self.table.upsert(with_periods(filled), run_key="history", spread=True)
+        ids.unpersist()
 
     def periods(self) -> DataFrame:
         """One row per period; the feed as of a moment t is where valid_from <= t and (valid_to > t or valid_to is null)."""
