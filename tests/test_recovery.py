@@ -74,6 +74,31 @@ def test_erased_accounts_leave_no_trace(spark, landed, scratch):
     assert [r.erased for r in again] == [0, 0, 0]
 
 
+def test_erasing_needs_no_call_per_partition(spark, scratch, monkeypatch):
+    """Walking through the partitions one by one would take minutes in a large zone."""
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counted(command, *more, **named):
+        if not command.startswith("m\n"):  # Python's garbage collection, at any time
+            calls.append(command)
+        return send(command, *more, **named)
+
+    monkeypatch.setattr(client, "send_command", counted)
+    needed = []
+    for parts in (3, 60):
+        root = f"{scratch}/{parts}"
+        spark.range(parts * 2).selectExpr("if(id < {0}, 'ann', 'bea') value".format(parts), f"id % {parts} part").repartition(
+            1).write.partitionBy("part").text(root)
+        rows = spark.read.schema("value string, part string").text(root)
+        calls.clear()
+        report = recovery.erase_partitions(rows.select("*", "_metadata"), F.col("value") == "ann", root, ["part"], "raw", "text")
+        needed.append(len(calls))
+        assert [tuple(r) for r in report.collect()] == [("raw", 2 * parts, parts, parts)]
+        assert spark.read.text(root).where("value = 'bea'").count() == spark.read.text(root).count() == parts
+    assert needed[1] < needed[0] + 20
+
+
 def test_two_starts_from_the_command_line_add_up(spark, scratch):
     folder = data_dir("sf0.001")
     sightings, communities = tables.post_sightings(spark, folder), tables.communities(spark, folder)

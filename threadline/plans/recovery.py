@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
@@ -13,7 +14,7 @@ from threadline.schemas import CURATED_SCHEMA
 from threadline.session import cut_lineage
 from threadline.sources.raw_zone import parse_raw_zone
 from threadline.sources.serving import ServingTable, StoredTable
-from threadline.sources.stores import replace_partitions
+from threadline.sources.stores import empty_folders, write_partitions
 
 
 # -- rebuild --------------------------------------------------------------------
@@ -60,24 +61,27 @@ def written_by(accounts: list[str]) -> Column:
     return F.coalesce(F.col("author").isin(accounts), F.lit(False))
 
 
-def counted(rows: DataFrame, gone: Column, zone: str) -> DataFrame:
-    """Rows of a zone before, erased and after, fixed now, before the zone changes."""
-    return cut_lineage(rows.agg(F.count("*").alias("rows_before"), F.count_if(gone).alias("erased")).select(
-        F.lit(zone).alias("zone"), "*", (F.col("rows_before") - F.col("erased")).alias("rows_after")))
+def counted(before: Column, erased: Column, zone: str) -> list[Column]:
+    return [F.lit(zone).alias("zone"), before.alias("rows_before"), erased.alias("erased"), (before - erased).alias("rows_after")]
 
 
-def erase_partitions(rows: DataFrame, gone: Column, root: str, columns: list[str], form: str) -> None:
-    """Rewrites those partitions of a dataset that hold a row to erase, the rest of their rows in the old order."""
-    spark, file = rows.sparkSession, F.col("_metadata.file_path")
-    marked = rows.select("*", gone.alias("_gone"), F.regexp_extract(file, "^(.*)/", 1).alias("_folder"),
+def erase_partitions(rows: DataFrame, gone: Column, root: str, columns: list[str], zone: str, form: str) -> DataFrame:
+    """Rewrites those partitions of a dataset that hold a row to erase, the rest of their rows in the old order.
+
+    Returns the zone's rows before, erased and after.
+    """
+    marked = rows.select("*", gone.alias("_gone"), F.regexp_extract("_metadata.file_path", "^(.*)/", 1).alias("_folder"),
                          F.monotonically_increasing_id().alias("_place"))
-    hit = marked.where("_gone").select("_folder").distinct()
-    kept = cut_lineage(marked.join(hit, "_folder", "left_semi").where("not _gone"))
-    # Paths come as addresses; only the folders that change reach the driver.
-    folders = [spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(r._folder)).toString() for r in hit.collect()]
+    folders = cut_lineage(marked.groupBy("_folder").agg(F.count("*").alias("rows"), F.count_if("_gone").alias("gone")))
+    hit = folders.where("gone > 0")
+    kept = cut_lineage(marked.join(F.broadcast(hit.select("_folder")), "_folder", "left_semi").where("not _gone"))
     data = [c for c in rows.columns if c not in columns and not c.startswith("_")]
-    replace_partitions(kept.repartition(*columns).sortWithinPartitions(*columns, "_place").select(*data, *columns),
-                       root, columns, folders, form)
+    write_partitions(kept.repartition(*columns).sortWithinPartitions(*columns, "_place").select(*data, *columns),
+                     root, columns, form)
+    # Paths come as addresses; only the folders that lose all their rows reach the driver.
+    empty_folders(kept.select(*data), {unquote(r._folder) for r in hit.where("rows = gone").collect()}, form)
+    total = [F.coalesce(F.sum(c), F.lit(0)) for c in ("rows", "gone")]
+    return folders.agg(*(c.alias(n) for c, n in zip(total, ("rows", "gone")))).select(*counted(F.col("rows"), F.col("gone"), zone))
 
 
 def erase_accounts(spark: SparkSession, zones: Zones, comments: StoredTable, accounts: list[str],
@@ -98,13 +102,13 @@ def erase_accounts(spark: SparkSession, zones: Zones, comments: StoredTable, acc
     for account in accounts:
         named = named | F.contains("value", F.lit(account))
     by_them = F.coalesce(F.when(is_object(json), author.isin(accounts)).otherwise(named), F.lit(False))
-    serving = ServingTable(spark, zones.serving)
-    report = counted(lines, by_them, "raw").unionByName(counted(serving.read(), written_by(accounts), "serving")).unionByName(
-        counted(comments.read(), written_by(accounts), "comments"))
-
-    erase_partitions(lines, by_them, zones.raw, list(raw_partitions), "text")
+    report = erase_partitions(lines, by_them, zones.raw, list(raw_partitions), "raw", "text")
     erase_partitions(spark.read.schema(curated).parquet(zones.curated).select("*", "_metadata"),
-                     written_by(accounts), zones.curated, [*DATE_PARTS, "subreddit"], "parquet")
-    for table in (serving, comments):
+                     written_by(accounts), zones.curated, [*DATE_PARTS, "subreddit"], "curated", "parquet")
+    for zone, table in (("serving", ServingTable(spark, zones.serving)), ("comments", comments)):
+        # Fixed now, before the table changes.
+        report = report.unionByName(cut_lineage(table.read().agg(
+            F.count("*").alias("rows"), F.count_if(written_by(accounts)).alias("gone")).select(
+            *counted(F.col("rows"), F.col("gone"), zone))))
         table.rewrite(~written_by(accounts))
     return report
